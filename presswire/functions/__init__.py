@@ -18,9 +18,9 @@ from presswire.functions.timecols import (
 )
 from presswire.functions.keys import placeholder_metric, stable_key
 from presswire.functions.text import (
-    frequent_keywords,
+    with_frequent_keywords,
     name_spans,
-    term_runs,
+    with_term_runs,
     whitespace_terms,
     word_tokens,
 )
@@ -34,14 +34,14 @@ __all__ = [
     "classify",
     "day_label",
     "dictionary_matches",
-    "frequent_keywords",
+    "with_frequent_keywords",
     "month_label",
     "name_spans",
     "parse_timestamp",
     "parse_timestamp_seconds",
     "placeholder_metric",
     "stable_key",
-    "term_runs",
+    "with_term_runs",
     "utc_date",
     "whitespace_terms",
     "word_tokens",

@@ -17,7 +17,7 @@ splitting at ``\\W`` (ASCII word characters only) for titles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Maximal runs of Unicode letters, digits and underscore.
@@ -99,17 +99,62 @@ def word_tokens(text: Column) -> Column:
     )
 
 
-def frequent_keywords(text_col: str, k: int = 5) -> Column:
-    """Five most frequent word tokens of column ``text_col`` as ``"a, b, c"``.
+def _run_starts(sorted_col: str, key: str = "") -> Column:
+    """0-based positions where a sorted array starts a new run of equal values."""
+    s = quote_ident(sorted_col)
+    v = (lambda i: f"{s}[{i}]{key}")
+    return F.expr(
+        f"IF(size({s}) = 0, cast(array() AS array<int>), "
+        f"filter(sequence(0, size({s}) - 1), i -> i = 0 OR {v('i')} <> {v('greatest(i - 1, 0)')}))"
+    )
+
+
+def with_term_runs(df: DataFrame, terms_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``array<struct<term, n>>`` of distinct terms and counts.
 
-    Ties go to the token seen first; stop words stay; NULL gives ''.
+    The terms are sorted once and the runs of equal terms measured, in
+    three projections that Catalyst keeps apart (each intermediate array is
+    read several times), so no array is rebuilt per element.
     """
-    return F.expr(frequent_keywords_sql(quote_ident(text_col), k))
+    s, st = f"__{out_col}_sorted", f"__{out_col}_starts"
+    qs, qst = quote_ident(s), quote_ident(st)
+    runs = F.expr(
+        f"zip_with({qst}, slice(array_append({qst}, size({qs})), 2, size({qst})), "
+        f"(b, e) -> named_struct('term', {qs}[b], 'n', cast(e - b AS bigint)))"
+    )
+    return (
+        df.withColumn(s, F.sort_array(F.col(terms_col)))
+        .withColumn(st, _run_starts(s))
+        .withColumn(out_col, runs)
+        .drop(s, st)
+    )
 
 
-def term_runs(terms_col: str) -> Column:
-    """Distinct terms of an array column with their counts (no shuffle)."""
-    return F.expr(term_runs_sql(quote_ident(terms_col)))
+def with_frequent_keywords(df: DataFrame, text_col: str, out_col: str = "keywords",
+                           k: int = 5) -> DataFrame:
+    """Add the ``k`` most frequent word tokens of ``text_col`` as ``"a, b, c"``.
+
+    Ties go to the token seen first; stop words stay; NULL or token-less
+    text gives ''.  Tokens are paired with their position and sorted, so a
+    run's length is the count and its head the first occurrence.
+    """
+    s, st = f"__{out_col}_sorted", f"__{out_col}_starts"
+    qs, qst = quote_ident(s), quote_ident(st)
+    pairs = F.sort_array(F.transform(
+        word_tokens(F.col(text_col)), lambda t, i: F.struct(t.alias("t"), i.alias("p"))
+    ))
+    ranked = F.expr(
+        f"array_join(transform(slice(sort_array(zip_with({qst}, "
+        f"slice(array_append({qst}, size({qs})), 2, size({qst})), "
+        f"(b, e) -> named_struct('nc', b - e, 'p', {qs}[b].p, 't', {qs}[b].t))), 1, {int(k)}), "
+        f"r -> r.t), ', ')"
+    )
+    return (
+        df.withColumn(s, pairs)
+        .withColumn(st, _run_starts(s, ".t"))
+        .withColumn(out_col, ranked)
+        .drop(s, st)
+    )
 
 
 def whitespace_terms(text: Column) -> Column:
