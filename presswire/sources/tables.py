@@ -53,10 +53,12 @@ class Warehouse:
         writer.saveAsTable(self.name(table))
         return self.table(table)
 
-    def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").format("parquet").option("path", self.path(table)).saveAsTable(
-            self.name(table)
-        )
+    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+        """Add rows to a table; existing files are never rewritten."""
+        writer = df.write.mode("append").format("parquet").option("path", self.path(table))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.name(table))
 
     def create_if_missing(self, table: str, schema, partition_by: list[str] | None = None) -> None:
         """Create an empty typed table unless it already exists."""
