@@ -223,3 +223,49 @@ def stream_to_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     articles = read_batches(spark, f"{run}/articles", schemas.STREAM_ARTICLE.fieldNames())
     wh = Warehouse(spark, f"{run}/warehouse")
     return trend_reports(spark, articles, wh, dt.date.fromisoformat(as_of))
+
+
+def upsert_articles_into(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str) -> None:
+    """Insert streamed articles whose url the fact lacks, one micro-batch at a time.
+
+    The fact folder is partitioned by ``load_id``; batch ``n`` writes only
+    ``load_id=stream-n`` with dynamic partition overwrite, and it checks
+    urls and ids against every other load.  A batch replayed after a crash
+    therefore rewrites the same rows instead of adding them twice.
+    """
+    from presswire.operators.warehouse import ids_above
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        load = f"stream-{batch_id}"
+        content = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("route") == "articles")))
+        current = spark.read.parquet(fact_path).filter(F.col("load_id") != load)
+        fresh = content.filter(F.col("url").isNotNull()).join(
+            current.select("url").filter(F.col("url").isNotNull()), "url", "left_anti"
+        )
+        first = fresh.groupBy("url").agg(
+            F.min(F.struct("publish_time", "message_id", "title", "summary", "published_at")).alias("b")
+        ).select("url", "b.title", "b.summary", "b.published_at")
+        keyed = ids_above(first, current, "article_id", [F.col("url")], "article_id")
+        rows = keyed.select(
+            "article_id",
+            F.lit(None).cast("bigint").alias("source_id"),
+            F.lit(None).cast("bigint").alias("topic_id"),
+            S.parse_timestamp(F.col("published_at")).alias("published_at"),
+            "title", "summary", "url",
+            *[F.lit(None).cast("bigint").alias(c) for c in ("visits", "shares", "front_page_duration")],
+            F.lit(load).alias("load_id"),
+        )
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(fact_path))
+
+    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
+
+
+def upsert_stream_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article fact after streamed articles with new urls were merged in."""
+    run = new_run_dir(spark, "upsert_stream_articles")
+    fact_path = f"{run}/fact_article"
+    seed = table(spark, data_dir, "article_facts").withColumn("load_id", F.lit("seed"))
+    seed.write.mode("overwrite").partitionBy("load_id").parquet(fact_path)
+    upsert_articles_into(spark, _stream(spark, data_dir), fact_path, f"{run}/_checkpoint")
+    return spark.read.parquet(fact_path).select(*schemas.FACT_ARTICLE.fieldNames())
