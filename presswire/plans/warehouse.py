@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from presswire import schemas
 from presswire.operators import reports
@@ -25,7 +26,7 @@ def create_star_schema(wh: Warehouse) -> None:
     """Create empty dimension and fact tables unless they exist."""
     wh.create_if_missing("dim_source", schemas.DIM_SOURCE)
     wh.create_if_missing("dim_topic", schemas.DIM_TOPIC)
-    fact = schemas.FACT_ARTICLE.add("published_date", "date")
+    fact = StructType(schemas.FACT_ARTICLE.fields + [StructField("published_date", DateType(), True)])
     wh.create_if_missing("fact_article", fact, ["published_date"])
 
 
