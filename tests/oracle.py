@@ -1,0 +1,59 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) or (hasattr(v, "item") and not hasattr(v, "tolist")):
+        v = float(v)
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() else round(v, 6)
+    if isinstance(v, (dt.date, pd.Timestamp)):
+        ts = pd.Timestamp(v)
+        return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).isoformat()
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows(pdf: pd.DataFrame) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, sql: str, folder: str) -> None:
+    """Same columns, same rows as a multiset; numbers equal to 2e-6 relative."""
+    got = spark_df.toPandas()
+    want = duck(folder).execute(sql).df()
+    assert list(got.columns) == list(want.columns)
+    a, b = rows(got), rows(want)
+    assert len(a) == len(b), f"{len(a)} rows vs {len(b)}"
+    for x, y in zip(a, b):
+        for p, q in zip(x, y):
+            if isinstance(p, (int, float)) and isinstance(q, (int, float)) and not isinstance(p, bool):
+                assert abs(p - q) <= 2e-6 * max(1, abs(q)), (x, y)
+            else:
+                assert p == q, (x, y)

@@ -1,0 +1,85 @@
+"""Each query with reference SQL returns what the SQL states, at sf0.01."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from presswire.plans import backups, feeds, reports, streams, text, warehouse
+from tests.oracle import assert_same
+
+SQL_DIR = Path(__file__).resolve().parents[1] / "presswire" / "plans" / "sql"
+
+JOBS = {
+    "topic_counts": reports.topic_counts,
+    "company_mentions": reports.company_mentions,
+    "place_mentions": reports.place_mentions,
+    "company_mentions_by_day": reports.company_mentions_by_day,
+    "published_on_day": reports.published_on_day,
+    "recent_topic_trends": reports.recent_topic_trends,
+    "category_counts_in_period": reports.category_counts_in_period,
+    "engagement_stats": reports.engagement_stats,
+    "engagement_zscores": reports.engagement_zscores,
+    "article_details": reports.article_details,
+    "influential_sources": reports.influential_sources,
+    "monthly_topic_trends": reports.monthly_topic_trends,
+    "source_topic_mix": reports.source_topic_mix,
+    "daily_insights": reports.daily_insights,
+    "classify_articles": reports.classify_articles,
+    "dense_article_numbers": reports.dense_article_numbers,
+    "engagement_anomalies": reports.engagement_anomalies,
+    "forecast_topics": reports.forecast_topics,
+    "trend_alerts": reports.trend_alerts,
+    "frequent_keywords": text.frequent_keywords_report,
+    "sql_text_functions": text.sql_text_functions,
+    "term_counts": text.term_counts,
+    "tfidf_weights": text.tfidf_weights,
+    "tfidf_keywords": text.tfidf_keywords,
+    "approx_top_terms": text.approx_top_terms,
+    "title_tokens": text.title_tokens,
+    "named_entities": text.named_entities,
+    "salient_keywords": text.salient_keywords,
+    "article_sentiment": text.article_sentiment,
+    "emerging_keywords": text.emerging_keywords,
+    "paged_feed_items": feeds.paged_feed_items,
+    "page_chain_gaps": feeds.page_chain_gaps,
+    "dedupe_first_seen": feeds.dedupe_first_seen,
+    "daily_volume": feeds.daily_volume,
+    "active_sources": feeds.active_sources,
+    "land_raw_feeds": feeds.land_raw_feeds,
+    "list_snapshots": backups.list_snapshots,
+    "restore_report_table": backups.restore_report_table,
+    "snapshot_stages": backups.snapshot_stages,
+    "decode_messages": streams.decode_messages,
+    "route_messages": streams.route_messages,
+    "append_article_stream": streams.append_article_stream,
+    "dedupe_stream_replays": streams.dedupe_stream_replays,
+    "live_topic_counts": streams.live_topic_counts,
+    "stream_to_report": streams.stream_to_report,
+    "upsert_stream_articles": streams.upsert_stream_articles,
+}
+
+
+def test_every_sql_file_has_a_job():
+    assert {p.stem for p in SQL_DIR.glob("*.sql")} == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same(JOBS[name](spark, sf001), (SQL_DIR / f"{name}.sql").read_text(), sf001)
+
+
+def test_warehouse_export_round_trips(spark, sf001):
+    fact = spark.read.parquet(f"{sf001}/article_facts.parquet")
+    for job in (warehouse.export_orc, warehouse.export_training_csv):
+        back = job(spark, sf001)
+        assert back.columns == fact.columns
+        diff = fact.exceptAll(back)
+        if job is warehouse.export_training_csv:
+            # Only an empty text may come back as NULL.
+            from pyspark.sql import functions as F
+            norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in ("title", "summary") else c
+                    for c in fact.columns]
+            diff = fact.select(*norm).exceptAll(back.select(*norm))
+        assert diff.count() == 0
