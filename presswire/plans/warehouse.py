@@ -138,6 +138,7 @@ CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def export_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, fields quoted where needed and inner quotes doubled."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP).csv(path))
 
 

@@ -16,6 +16,8 @@ from presswire import schemas
 from presswire.operators.dedupe import first_per_key
 
 CONTENT_FEEDS = ("articles", "blogs", "reports")
+# NULL marker in staged CSV, so that NULL and '' stay apart.
+CSV_NULL = "\\N"
 _CORRUPT = "__corrupt"
 _PAGE_PARSE = StructType(schemas.PAGE_BODY.fields + [StructField(_CORRUPT, StringType(), True)])
 
@@ -141,7 +143,8 @@ def read_staged(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
     """Read staged JSON or CSV files with an explicit schema, never inferred.
 
     CSV is read as written by ``write_staged``: a header line, RFC 4180
-    quoting (inner quotes doubled) and fields that may span lines.
+    quoting (inner quotes doubled), fields that may span lines, and NULL
+    written as ``\\N`` so that it differs from a quoted empty string.
     """
     if fmt == "json":
         return spark.read.schema(schema).json(path)
@@ -150,6 +153,7 @@ def read_staged(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
             spark.read.schema(schema)
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
+            .option("nullValue", CSV_NULL).option("emptyValue", "")
             .option("mode", "FAILFAST")
             .csv(path)
         )
@@ -162,6 +166,9 @@ def write_staged(df: DataFrame, path: str, fmt: str) -> None:
         df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     elif fmt == "csv":
         (df.write.mode("overwrite").option("header", True)
-         .option("quote", '"').option("escape", '"').option("quoteAll", True).csv(path))
+         .option("quote", '"').option("escape", '"').option("quoteAll", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("nullValue", CSV_NULL).option("emptyValue", '""')
+         .csv(path))
     else:
         raise ValueError(f"unsupported staging format: {fmt}")
