@@ -233,3 +233,21 @@ def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     checked.write.mode("overwrite").partitionBy("accepted").parquet(f"{run_dir}/checked")
     return spark.read.parquet(f"{run_dir}/checked").select(*checked.columns)
+
+
+def feed_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from publication to first landing, per feed and landing day.
+
+    Per (feed, id) the first landed copy is taken; items whose publication
+    time does not parse are counted but have no lag.  Quantiles come from
+    mergeable sketches, so a busy feed-day is summarised map-side.
+    """
+    first = _first_copies(spark, data_dir, ["landed_at", "published_at"])
+    lag = (F.col("landed_at").cast("double") - parse_timestamp(F.col("published_at")).cast("double")) / 3600.0
+    return first.groupBy("feed", F.to_date("landed_at").alias("landed_day")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count(lag).alias("timed_items"),
+        F.percentile_approx(lag, 0.5, 10_000).alias("p50_lag_hours"),
+        F.percentile_approx(lag, 0.9, 10_000).alias("p90_lag_hours"),
+        F.max(lag).alias("max_lag_hours"),
+    )
