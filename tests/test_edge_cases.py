@@ -155,6 +155,7 @@ def test_clean_keys(spark):
 
 
 def test_page_chain_stops_at_first_empty_page(spark):
+    # Made-up page responses for the test.
     def body(ids, nxt):
         items = ",".join(f'{{"id": {i}, "title": "t{i}"}}' for i in ids)
         return f'{{"count": 9, "next": {nxt}, "previous": null, "results": [{items}]}}'
@@ -174,6 +175,7 @@ def test_page_chain_stops_at_first_empty_page(spark):
 
 
 def test_info_and_malformed_messages(spark):
+    # Made-up messages for the test; m2 is deliberately truncated JSON.
     msgs = spark.createDataFrame(
         [("m1", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/info", "data": {"version": "4"}}')),
          ("m2", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/articles", "data": {"id": 1')),

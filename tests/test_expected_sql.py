@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns what the SQL states, at sf0.01."""
+"""Each query with a DuckDB statement of its result returns that result, at sf0.01."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from presswire.plans import backups, feeds, reports, streams, text, warehouse
-from tests.oracle import assert_same
+from tests.duckcheck import assert_same
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "presswire" / "plans" / "sql"
 
@@ -66,7 +66,7 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), (SQL_DIR / f"{name}.sql").read_text(), sf001)
 
 
