@@ -31,10 +31,15 @@ def _stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 
 
 def paged_items_job(spark: SparkSession, pages: DataFrame, run_dir: str) -> DataFrame:
-    """Pages → items along each chain; writes items by feed and the chain stops."""
-    good, stops = feeds.page_chains(pages)
-    _stage(stops, f"{run_dir}/chain_stops")
-    return _stage(feeds.page_items(good), f"{run_dir}/paged_items", ["feed"])
+    """Pages → items along each chain, in three written stages.
+
+    The counted page bodies are parsed once into ``parsed_pages``; the chain
+    stops (page and reason per run and feed) and the items, partitioned by
+    feed, are both computed from that stage.
+    """
+    judged = _stage(feeds.judge_pages(pages), f"{run_dir}/parsed_pages")
+    stops = _stage(feeds.chain_stops(judged), f"{run_dir}/chain_stops")
+    return _stage(feeds.page_items(feeds.chain_pages(judged, stops)), f"{run_dir}/paged_items", ["feed"])
 
 
 def paged_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:

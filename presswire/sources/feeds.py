@@ -44,14 +44,12 @@ def counted_attempts(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_chains(pages: DataFrame, feeds=CONTENT_FEEDS) -> tuple[DataFrame, DataFrame]:
-    """Walk each (run, feed) chain from page 1 to its first bad page.
+def judge_pages(pages: DataFrame, feeds=CONTENT_FEEDS) -> DataFrame:
+    """Counted attempt per page, parsed once, with why it would end a chain.
 
-    A page ends the chain when it is absent, answered with a status other
-    than 200, not valid JSON, or has no results.  Returns ``(good, stops)``:
-    the parsed pages before the stop, and per chain the stop page and why.
-    The stop is a ``min`` over bad and missing page numbers, so long
-    chains never gather in one task.
+    Columns: run_id, feed, page, results (the parsed items) and ``reason``
+    (NULL for a good page; otherwise the status, invalid JSON or empty
+    results).  Jobs write this as a stage so the bodies are parsed once.
     """
     counted = parse_pages(counted_attempts(pages.filter(F.col("feed").isin(*feeds))))
     reason = (
@@ -59,27 +57,50 @@ def page_chains(pages: DataFrame, feeds=CONTENT_FEEDS) -> tuple[DataFrame, DataF
         .when(~F.col("valid_json"), F.lit("invalid json"))
         .when(F.coalesce(F.size("parsed.results"), F.lit(0)) <= 0, F.lit("empty results"))
     )
-    judged = counted.withColumn("reason", reason)
+    return counted.select(
+        "run_id", "feed", "page", F.col("parsed.results").alias("results"), reason.alias("reason")
+    )
+
+
+def chain_stops(judged: DataFrame) -> DataFrame:
+    """Per (run, feed) the first page that ends the chain, and why.
+
+    A page ends the chain when it is absent, answered with a status other
+    than 200, not valid JSON, or has no results.  The stop is a ``min`` over
+    bad and missing page numbers, so long chains never gather in one task.
+    """
     present = judged.select("run_id", "feed", "page")
     after = present.select("run_id", "feed", (F.col("page") + 1).alias("page"))
-    first_missing = after.join(present, ["run_id", "feed", "page"], "left_anti").withColumn(
-        "reason", F.lit("missing page")
-    )
+    first_missing = after.join(present, ["run_id", "feed", "page"], "left_anti")
     page_one = present.select("run_id", "feed").distinct().withColumn("page", F.lit(1))
-    missing_first = page_one.join(present, ["run_id", "feed", "page"], "left_anti").withColumn(
-        "reason", F.lit("missing page")
-    )
+    missing_first = page_one.join(present, ["run_id", "feed", "page"], "left_anti")
+    missing = first_missing.unionByName(missing_first).withColumn("reason", F.lit("missing page"))
     bad = judged.filter(F.col("reason").isNotNull()).select("run_id", "feed", "page", "reason")
-    stops = (
-        bad.unionByName(first_missing).unionByName(missing_first)
+    return (
+        bad.unionByName(missing)
         .groupBy("run_id", "feed")
         .agg(F.min(F.struct("page", "reason")).alias("s"))
         .select("run_id", "feed", F.col("s.page").alias("stop_page"), F.col("s.reason").alias("reason"))
     )
-    good = judged.filter(F.col("reason").isNull()).join(stops, ["run_id", "feed"]).filter(
-        F.col("page") < F.col("stop_page")
-    )
-    return good.drop("stop_page", "reason"), stops
+
+
+def chain_pages(judged: DataFrame, stops: DataFrame) -> DataFrame:
+    """The good pages before each chain's stop (stops are one row per chain)."""
+    good = judged.filter(F.col("reason").isNull()).join(stops.select("run_id", "feed", "stop_page"),
+                                                        ["run_id", "feed"])
+    return good.filter(F.col("page") < F.col("stop_page")).drop("stop_page", "reason")
+
+
+def page_chains(pages: DataFrame, feeds=CONTENT_FEEDS) -> tuple[DataFrame, DataFrame]:
+    """Walk each (run, feed) chain from page 1 to its first bad page.
+
+    Returns ``(good, stops)``: the parsed pages before the stop and, per
+    chain, the stop page and why.  This composes the three steps above
+    without a stage in between; jobs that can write one should do so.
+    """
+    judged = judge_pages(pages, feeds)
+    stops = chain_stops(judged)
+    return chain_pages(judged, stops), stops
 
 
 def page_items(good_pages: DataFrame) -> DataFrame:
@@ -89,7 +110,7 @@ def page_items(good_pages: DataFrame) -> DataFrame:
     (page, pos) of the same run and feed is dropped again.
     """
     items = good_pages.select(
-        "run_id", "feed", "page", F.posexplode("parsed.results").alias("pos", "item")
+        "run_id", "feed", "page", F.posexplode("results").alias("pos", "item")
     ).filter(F.col("item.id").isNotNull())
     flat = items.select(
         "run_id", "feed", "page", "pos",
