@@ -92,12 +92,12 @@ def append_articles(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame
     Uses Spark's file sink, whose commit log makes each batch land exactly
     once even when the job is stopped and started again.
     """
+    wh.declare(name, schemas.STREAM_ARTICLE)
     path = wh.path(name)
     gaz = S.gazetteer_as_map(gazetteer)
     decoded = S.once_per_message(S.decode(stream)).filter(~F.col("corrupt"))
     rows = S.article_rows(S.enrich(S.item_fields(decoded), gaz))
     S.run_available(rows.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
-    wh.register(name, path)
     return wh.table(name).select(*schemas.STREAM_ARTICLE.fieldNames())
 
 

@@ -44,6 +44,18 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING {fmt} LOCATION '{path}'"
         )
 
+    def declare(self, table: str, schema) -> None:
+        """Create an empty table with exactly ``schema`` unless it exists.
+
+        No files are written; later writers (batch or stream) append files
+        under the table's folder.
+        """
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
+            f"LOCATION '{self.path(table)}'"
+        )
+
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> DataFrame:
         """Replace a table's contents and return a fresh scan of it."""
