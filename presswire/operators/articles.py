@@ -7,7 +7,7 @@ generation or the JVM's lambda evaluator and never ships rows to Python.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,21 @@ from presswire.operators.dedupe import one_per_key
 CLEAN_COLUMNS = ("id", "title", "summary", "published_at", "news_site", "url")
 
 
+def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """UNION ALL of per-feed item DataFrames by column name, tagged with ``feed``.
+
+    Feeds may differ in columns; a column missing from one feed is NULL
+    there.
+    """
+    tagged = [df.withColumn("feed", F.lit(name)) for name, df in feeds.items()]
+    if not tagged:
+        raise ValueError("no feeds given")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def clean(items: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """One row per key across feeds, six columns, outlet name lower-cased.
 

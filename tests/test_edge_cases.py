@@ -200,3 +200,11 @@ def test_restore_picks_one_snapshot(spark, tmp_path):
     assert [(r.x, r.snapshot_date) for r in out.collect()] == [(1, dt.date(2025, 2, 1))]
     snapshots.write_snapshot(df, store, "2025-02-03")
     assert snapshots.read_store(spark, store).count() == 2
+
+
+def test_union_feeds_by_name(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, title string")
+    b = spark.createDataFrame([("y", 2, "extra")], "title string, id long, image_url string")
+    out = articles.union_feeds({"articles": a, "blogs": b})
+    assert sorted(tuple(r) for r in out.select("feed", "id", "title", "image_url").collect()) == [
+        ("articles", 1, "x", None), ("blogs", 2, "y", "extra")]
