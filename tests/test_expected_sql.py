@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,15 @@ def test_matches_expected_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), (SQL_DIR / f"{name}.sql").read_text(), sf001)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_expected_sql_on_odd_rows(spark, data_root, name):
+    """The same over the small tables full of NULLs, repeats and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    assert_same(JOBS[name](spark, odd), (SQL_DIR / f"{name}.sql").read_text(), odd)
+
+
 def test_warehouse_export_round_trips(spark, sf001):
     fact = spark.read.parquet(f"{sf001}/article_facts.parquet")
     for job in (warehouse.export_orc, warehouse.export_training_csv):
