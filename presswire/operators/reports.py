@@ -177,19 +177,27 @@ def _leader(counts: DataFrame, key: str, name: str, out: str) -> DataFrame:
 
 
 def daily_insights(fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
-    """Per publication day: count, leading topic and source, change vs. the day before."""
+    """Per publication day: count, leading topic and source, change vs. the day before.
+
+    One aggregate over (day, topic name, source name) feeds the day totals
+    and both leaders, so the fact is scanned and shuffled once (the three
+    branches reuse the same exchange).  Unmatched ids count in the total
+    but never lead.
+    """
     dated = fact.withColumn("day", utc_date(F.col("published_at")))
-    daily = dated.groupBy("day").agg(F.count(F.lit(1)).alias("article_count"))
-    topic_n = (with_topic(dated, topics).groupBy("day", "topic_name").agg(F.count(F.lit(1)).alias("n")))
-    source_n = (with_source(dated, sources).groupBy("day", "source_name").agg(F.count(F.lit(1)).alias("n")))
+    joined = with_topic(with_source(dated, sources, "left"), topics, "left")
+    cube = joined.groupBy("day", "topic_name", "source_name").agg(F.count(F.lit(1)).alias("n"))
+    daily = cube.groupBy("day").agg(F.sum("n").alias("article_count"))
+    topic_n = cube.filter(F.col("topic_name").isNotNull()).groupBy("day", "topic_name").agg(F.sum("n").alias("n"))
+    source_n = cube.filter(F.col("source_name").isNotNull()).groupBy("day", "source_name").agg(F.sum("n").alias("n"))
     prev = daily.select(F.date_add("day", 1).alias("day"), F.col("article_count").alias("__prev"))
     return (
         daily.join(_leader(topic_n, "day", "topic_name", "top_topic"), "day", "left")
         .join(_leader(source_n, "day", "source_name", "top_source"), "day", "left")
         .join(prev, "day", "left")
         .select(
-            "day", "article_count", "top_topic", "top_source",
-            (F.col("article_count") - F.coalesce(F.col("__prev"), F.lit(0))).alias("change"),
+            "day", F.col("article_count").cast("bigint").alias("article_count"), "top_topic", "top_source",
+            (F.col("article_count") - F.coalesce(F.col("__prev"), F.lit(0))).cast("bigint").alias("change"),
         )
         .orderBy("day")
     )
