@@ -171,8 +171,11 @@ def engagement_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def _leader(counts: DataFrame, key: str, name: str, out: str) -> DataFrame:
-    """Per ``key``, the ``name`` with most rows; ties by name ascending."""
-    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col(name).alias("nm")))
+    """Per ``key``, the ``name`` with most rows; ties by name ascending.
+
+    NULL names never lead (``min`` skips the NULL structs).
+    """
+    best = F.min(F.when(F.col(name).isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col(name).alias("nm"))))
     return counts.groupBy(key).agg(best.alias("b")).select(key, F.col("b.nm").alias(out))
 
 
@@ -188,8 +191,8 @@ def daily_insights(fact: DataFrame, sources: DataFrame, topics: DataFrame) -> Da
     joined = with_topic(with_source(dated, sources, "left"), topics, "left")
     cube = joined.groupBy("day", "topic_name", "source_name").agg(F.count(F.lit(1)).alias("n"))
     daily = cube.groupBy("day").agg(F.sum("n").alias("article_count"))
-    topic_n = cube.filter(F.col("topic_name").isNotNull()).groupBy("day", "topic_name").agg(F.sum("n").alias("n"))
-    source_n = cube.filter(F.col("source_name").isNotNull()).groupBy("day", "source_name").agg(F.sum("n").alias("n"))
+    topic_n = cube.groupBy("day", "topic_name").agg(F.sum("n").alias("n"))
+    source_n = cube.groupBy("day", "source_name").agg(F.sum("n").alias("n"))
     prev = daily.select(F.date_add("day", 1).alias("day"), F.col("article_count").alias("__prev"))
     return (
         daily.join(_leader(topic_n, "day", "topic_name", "top_topic"), "day", "left")
