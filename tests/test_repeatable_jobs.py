@@ -71,3 +71,21 @@ def test_article_stream_restart_appends_once(spark, sf0001):
     assert wh.table("articles").columns == [
         "id", "title", "url", "image_url", "news_site", "summary", "published_at", "updated_at",
         "keywords", "entities", "topic"]
+
+
+def test_replay_dedupe_across_restarts_matches_one_run(spark, sf0001):
+    run = new_run_dir(spark, "test_replay_restart")
+    inbox = f"{run}/inbox"
+    first, second = _split_messages(spark, sf0001)
+    first.coalesce(1).write.parquet(f"{inbox}/part1")
+
+    def stream():
+        return spark.readStream.schema(first.schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+    streams.dedupe_replays_into(spark, stream(), f"{run}/items", f"{run}/ckpt")
+    second.coalesce(1).write.parquet(f"{inbox}/part2")
+    streams.dedupe_replays_into(spark, stream(), f"{run}/items", f"{run}/ckpt")
+    got = streams.read_batches(spark, f"{run}/items", streams.REPLAY_COLUMNS)
+    want = streams.dedupe_stream_replays(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
