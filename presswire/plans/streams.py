@@ -112,59 +112,51 @@ def append_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_COLUMNS = ["route", "item_id", "message_id", "publish_time", "title"]
 REPLAY_SCHEMA = "route string, item_id string, message_id string, publish_time timestamp, title string"
 # How long (in publish time) an item's key is kept in streaming state.
-REPLAY_HORIZON_SECONDS = 3 * 24 * 3600
-
-
-def _first_per_item(key, frames, state):
-    """Streaming state per (route, item id): emit the earliest message once.
-
-    Rows of one key arriving in one micro-batch are reduced to the earliest
-    (publish time, message id).  A key is remembered until its publish time
-    plus the horizon passes the watermark; a replay arriving later is left
-    to the anti-join against the written table.
-    """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    best = rows.sort_values(["publish_time", "message_id"]).iloc[[0]]
-    first_ms = int(pd.Timestamp(best["publish_time"].iloc[0]).value // 1_000_000)
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + REPLAY_HORIZON_SECONDS * 1000)
-    yield best[REPLAY_COLUMNS]
+REPLAY_HORIZON = "3 days"
 
 
 def dedupe_replays_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
     """Keep the earliest message per (route, item id), dropping later replays.
 
-    Recent repeats are dropped by bounded per-key state (expiring after the
-    horizon); replays published after a key expired are caught by an
-    anti-join with the rows already written (all batches but the one being
-    written, so a replayed batch still finds its own keys new).
+    Two chained streams, both in the JVM:
+
+    1. each micro-batch of messages is reduced to its earliest message per
+       key and appended to ``<out>_candidates`` (one file set per batch, so
+       keys are unique within a file; a replayed batch only repeats rows);
+    2. the candidates are read one file per trigger, in arrival order, and
+       recent repeats are dropped by ``dropDuplicatesWithinWatermark`` whose
+       state per key expires after ``REPLAY_HORIZON`` of publish time;
+       replays arriving after that are caught by an anti-join with the rows
+       already written (all batches but the one being written, so a
+       replayed batch still finds its own keys new).
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    candidates = f"{out}_candidates"
 
-    decoded = S.once_per_message(S.decode(stream))
-    content = S.item_fields(decoded.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
-    keyed = content.filter(F.col("item_id").isNotNull()).select(*REPLAY_COLUMNS)
-    first = keyed.groupBy("route", "item_id").applyInPandasWithState(
-        _first_per_item, REPLAY_SCHEMA, "first_ms long", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        content = S.item_fields(batch.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
+        best = content.filter(F.col("item_id").isNotNull()).groupBy("route", "item_id").agg(
+            F.min(F.struct("publish_time", "message_id", "title")).alias("b")
+        ).select("route", "item_id", "b.message_id", "b.publish_time", "b.title")
+        best.coalesce(1).write.mode("append").parquet(candidates)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        best = batch
+    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(reduce_batch),
+                    f"{checkpoint}/reduce")
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch
         try:
             seen = spark.read.parquet(out).filter(F.col("batch_id") != batch_id).select("route", "item_id")
-            best = best.join(seen, ["route", "item_id"], "left_anti")
+            fresh = fresh.join(seen, ["route", "item_id"], "left_anti")
         except AnalysisException:
             pass
-        S.write_batch(best.select(*REPLAY_COLUMNS), out, batch_id)
+        S.write_batch(fresh.select(*REPLAY_COLUMNS), out, batch_id)
 
-    S.run_available(first.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    firsts = (
+        spark.readStream.schema(REPLAY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(candidates)
+        .withWatermark("publish_time", REPLAY_HORIZON)
+        .dropDuplicatesWithinWatermark(["route", "item_id"])
+    )
+    S.run_available(firsts.writeStream.foreachBatch(keep_new), f"{checkpoint}/keep")
 
 
 def dedupe_stream_replays(spark: SparkSession, data_dir: str) -> DataFrame:
