@@ -133,6 +133,23 @@ def influential_sources(fact: DataFrame, sources: DataFrame, k: int = 10) -> Dat
     return ranked.orderBy(F.col("total_impact").desc_nulls_last(), F.col("source_name")).limit(k)
 
 
+def reliability_weighted_impact(fact: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source: total impact (visits + shares, NULLs as 0) times its reliability.
+
+    Sources without a reliability score get a NULL weighted impact and sort
+    last; ties by name.
+    """
+    dim = sources.select("source_id", F.col("name").alias("source_name"), "reliability_score")
+    per_row = F.coalesce(F.col("visits"), F.lit(0)) + F.coalesce(F.col("shares"), F.lit(0))
+    agg = fact.join(bounded_broadcast(dim), "source_id").groupBy("source_name", "reliability_score").agg(
+        F.count(F.lit(1)).alias("article_count"), F.sum(per_row).alias("impact")
+    )
+    return agg.select(
+        "source_name", "reliability_score", "article_count", "impact",
+        (F.col("impact") * F.col("reliability_score")).alias("weighted_impact"),
+    ).orderBy(F.col("weighted_impact").desc_nulls_last(), F.col("source_name"))
+
+
 def monthly_topic_trends(fact: DataFrame, topics: DataFrame) -> DataFrame:
     """Rows per ``yyyy-MM`` month and topic name, latest month first."""
     return (

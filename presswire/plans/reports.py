@@ -85,6 +85,11 @@ def influential_sources(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     )
 
 
+def reliability_weighted_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources ranked by engagement weighted by their reliability score."""
+    return reports.reliability_weighted_impact(_fact(spark, data_dir), table(spark, data_dir, "news_sources"))
+
+
 def monthly_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per month and topic name."""
     return reports.monthly_topic_trends(_fact(spark, data_dir), table(spark, data_dir, "news_topics"))

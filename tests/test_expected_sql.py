@@ -24,6 +24,7 @@ JOBS = {
     "engagement_zscores": reports.engagement_zscores,
     "article_details": reports.article_details,
     "influential_sources": reports.influential_sources,
+    "reliability_weighted_impact": reports.reliability_weighted_impact,
     "monthly_topic_trends": reports.monthly_topic_trends,
     "source_topic_mix": reports.source_topic_mix,
     "daily_insights": reports.daily_insights,
