@@ -170,11 +170,12 @@ LIVE = ["window_start", "window_end", "topic", "message_count"]
 
 
 def live_counts_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Running message counts per UTC day of arrival and section topic.
+    """Per UTC arrival day and section topic, emit each window's count once.
 
-    Update mode emits a window's new count whenever it changes; state for a
-    day is dropped once the watermark passes it.  Each emitted row is kept,
-    and a reader takes the largest count per window and topic.
+    Append mode writes a window to the file sink when the watermark passes
+    its end, so no emitted count changes later; the sink's commit log makes
+    each emission exactly-once across restarts.  State for a day is
+    dropped once emitted.
     """
     decoded = S.once_per_message(S.decode(stream))
     content = S.item_fields(decoded.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
@@ -184,25 +185,40 @@ def live_counts_into(spark: SparkSession, stream: DataFrame, out: str, checkpoin
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "topic", "message_count",
     )
+    S.run_available(
+        counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint
+    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        S.write_batch(batch, out, batch_id)
 
-    S.run_available(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of windows still open in the aggregation's state store.
+
+    Read with Spark's state data source at the last committed batch, so
+    they agree with what the sink has emitted so far.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ops = [r.operatorId for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
+    if not ops:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
+                                         "message_count bigint")
+    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("key._groupingexpression").alias("topic"), F.col("value.count").alias("message_count"),
+    )
 
 
-def read_live_counts(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, out, LIVE)
-    return rows.groupBy("window_start", "window_end", "topic").agg(
-        F.max("message_count").alias("message_count")
-    ).select(*LIVE)
+def read_live_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """Closed windows from the sink plus the still-open ones from state."""
+    closed = read_batches(spark, out, LIVE)
+    return closed.unionByName(open_windows(spark, checkpoint)).select(*LIVE)
 
 
 def live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per arrival day and section topic over the whole stream."""
     run = new_run_dir(spark, "live_topic_counts")
     live_counts_into(spark, _stream(spark, data_dir), f"{run}/counts", f"{run}/_checkpoint")
-    return read_live_counts(spark, f"{run}/counts")
+    return read_live_counts(spark, f"{run}/counts", f"{run}/_checkpoint")
 
 
 def stream_load(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, out: str,

@@ -89,3 +89,23 @@ def test_replay_dedupe_across_restarts_matches_one_run(spark, sf0001):
     want = streams.dedupe_stream_replays(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_live_counts_across_restarts_match_one_run(spark, sf0001):
+    run = new_run_dir(spark, "test_live_restart")
+    inbox = f"{run}/inbox"
+    first, second = _split_messages(spark, sf0001)
+    first.coalesce(1).write.parquet(f"{inbox}/part1")
+
+    def stream():
+        return spark.readStream.schema(first.schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+    streams.live_counts_into(spark, stream(), f"{run}/counts", f"{run}/ckpt")
+    second.coalesce(1).write.parquet(f"{inbox}/part2")
+    streams.live_counts_into(spark, stream(), f"{run}/counts", f"{run}/ckpt")
+    got = streams.read_live_counts(spark, f"{run}/counts", f"{run}/ckpt")
+    want = streams.live_topic_counts(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    closed = streams.read_batches(spark, f"{run}/counts", streams.LIVE)
+    assert closed.groupBy("window_start", "topic").count().filter("count > 1").count() == 0
