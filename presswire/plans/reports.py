@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from presswire.functions.keys import placeholder_metric
 from presswire.functions.timecols import utc_date
 from presswire.operators import numbering, reports, timeseries
 from presswire.plans.common import AS_OF, table
+from presswire.session import shared_root
 
 
 def _fact(spark, d):
@@ -124,9 +127,7 @@ def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_article_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows numbered 1..N by publication time, then article id."""
     fact = _fact(spark, data_dir).select("article_id", "published_at")
-    from presswire.session import shared_root
-
-    shared_root(spark)
+    shared_root(spark)  # the numbering checkpoints into the shared folder
     return numbering.dense_numbers(
         fact, [F.col("published_at"), F.col("article_id")]
     ).select("article_id", "row_num")
@@ -151,8 +152,6 @@ def engagement_anomalies(spark: SparkSession, data_dir: str, start: str = "2024-
 def forecast_topics(spark: SparkSession, data_dir: str, as_of: str = AS_OF, history: int = 28,
                     horizon: int = 7) -> DataFrame:
     """Next ``horizon`` days of each topic's daily count from a linear fit."""
-    import datetime as dt
-
     end = dt.date.fromisoformat(as_of)
     start = end - dt.timedelta(days=history - 1)
     fact = _fact(spark, data_dir).filter(
