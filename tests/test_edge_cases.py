@@ -208,3 +208,18 @@ def test_union_feeds_by_name(spark):
     out = articles.union_feeds({"articles": a, "blogs": b})
     assert sorted(tuple(r) for r in out.select("feed", "id", "title", "image_url").collect()) == [
         ("articles", 1, "x", None), ("blogs", 2, "y", "extra")]
+
+
+def test_validation_verdicts(spark):
+    from presswire.plans.feeds import validate_rows
+
+    # Made-up raw rows for the test, one per rule.
+    rows = spark.createDataFrame(
+        [(1, "articles", "t", "u", "2025-01-01T00:00:00Z"), (2, "info", "t", "u", None),
+         (None, "blogs", "t", "u", ""), (4, "reports", "t", None, None), (5, "articles", None, "u", None),
+         (6, "articles", "t", "u", "31/01/2025 10:00")],
+        "id long, feed string, title string, url string, published_at string",
+    )
+    got = {r.id: (r.accepted, r.reason) for r in validate_rows(rows).collect()}
+    assert got == {1: (True, None), 2: (False, "unknown feed"), None: (False, "missing id"),
+                   4: (False, "missing url"), 5: (False, "missing title"), 6: (False, "bad published_at")}
