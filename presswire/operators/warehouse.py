@@ -65,11 +65,13 @@ def first_copy_per_url(items: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def new_fact_rows(items: DataFrame, fact: DataFrame) -> DataFrame:
-    """Incoming items whose url the fact does not hold, one per url."""
-    fresh = items.filter(F.col("url").isNotNull()).join(
-        fact.select("url").filter(F.col("url").isNotNull()), "url", "left_anti"
-    )
-    return first_copy_per_url(fresh, ["title", "summary", "published_at", "news_site"])
+    """Incoming items whose url the fact does not hold, one per url.
+
+    Items are first reduced to one copy per url (combined map-side), so a
+    url landed very many times reaches the anti-join as a single row.
+    """
+    firsts = first_copy_per_url(items, ["title", "summary", "published_at", "news_site"])
+    return firsts.join(fact.select("url").filter(F.col("url").isNotNull()), "url", "left_anti")
 
 
 def merge_new_articles(fact: DataFrame, items: DataFrame) -> DataFrame:
@@ -121,18 +123,20 @@ def with_publication_day(fact: DataFrame) -> DataFrame:
     return fact.withColumn("published_date", F.to_date("published_at"))
 
 
-def clustered(fact: DataFrame, cluster_by: Sequence[str] = ("source_id", "topic_id")) -> DataFrame:
+def clustered(fact: DataFrame, cluster_by: Sequence[str] = ("source_id", "topic_id"),
+              tiebreak: str = "article_id") -> DataFrame:
     """Rows range-partitioned by (day, keys) and sorted within each task.
 
     Range partitioning samples the keys, so a day holding a third of all
     rows is split over several tasks by source and topic instead of landing
-    in one; each task still writes few day folders, and the sort makes
-    Parquet min/max statistics useful for source and topic filters.
+    in one; the unique ``tiebreak`` column splits even a single hot
+    (day, source, topic) group.  Each task still writes few day folders,
+    and the sort makes Parquet min/max statistics useful for source and
+    topic filters.
     """
     dated = with_publication_day(fact)
-    return dated.repartitionByRange("published_date", *cluster_by).sortWithinPartitions(
-        "published_date", *cluster_by
-    )
+    keys = ["published_date", *cluster_by] + ([tiebreak] if tiebreak in fact.columns else [])
+    return dated.repartitionByRange(*keys).sortWithinPartitions("published_date", *cluster_by)
 
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_ARTICLE.fields]
