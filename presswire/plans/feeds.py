@@ -237,7 +237,8 @@ def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed", "id", "url", "title", "published_at", "accepted", "reason"
     )
     checked.write.mode("overwrite").partitionBy("accepted").parquet(f"{run_dir}/checked")
-    return spark.read.parquet(f"{run_dir}/checked").select(*checked.columns)
+    back = spark.read.parquet(f"{run_dir}/checked")
+    return back.withColumn("accepted", F.col("accepted").cast("boolean")).select(*checked.columns)
 
 
 def feed_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
