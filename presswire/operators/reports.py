@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswire.functions import rules as R
@@ -199,28 +199,36 @@ def _leader(counts: DataFrame, key: str, name: str, out: str) -> DataFrame:
 def daily_insights(fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
     """Per publication day: count, leading topic and source, change vs. the day before.
 
-    One aggregate over (day, topic name, source name) feeds the day totals
-    and both leaders, so the fact is scanned and shuffled once (the three
-    branches reuse the same exchange).  Unmatched ids count in the total
-    but never lead.
+    One scan: grouping sets (day), (day, topic), (day, source) are counted
+    in a single aggregate, and one per-day aggregate picks the total and
+    both leaders by ``grouping_id`` (NULL names never lead; ties by name).
+    The change uses the previous row of the per-day table, which has one
+    row per calendar day with articles, so that window stays small.
     """
     dated = fact.withColumn("day", utc_date(F.col("published_at")))
     joined = with_topic(with_source(dated, sources, "left"), topics, "left")
-    cube = joined.groupBy("day", "topic_name", "source_name").agg(F.count(F.lit(1)).alias("n"))
-    daily = cube.groupBy("day").agg(F.sum("n").alias("article_count"))
-    topic_n = cube.groupBy("day", "topic_name").agg(F.sum("n").alias("n"))
-    source_n = cube.groupBy("day", "source_name").agg(F.sum("n").alias("n"))
-    prev = daily.select(F.date_add("day", 1).alias("day"), F.col("article_count").alias("__prev"))
-    return (
-        daily.join(_leader(topic_n, "day", "topic_name", "top_topic"), "day", "left")
-        .join(_leader(source_n, "day", "source_name", "top_source"), "day", "left")
-        .join(prev, "day", "left")
-        .select(
-            "day", F.col("article_count").cast("bigint").alias("article_count"), "top_topic", "top_source",
-            (F.col("article_count") - F.coalesce(F.col("__prev"), F.lit(0))).cast("bigint").alias("change"),
-        )
-        .orderBy("day")
+    sets = joined.groupingSets(
+        [["day"], ["day", "topic_name"], ["day", "source_name"]], "day", "topic_name", "source_name"
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
+    g, n = F.col("g"), F.col("n")
+
+    def leader(bit: int, name: str) -> Column:
+        pick = (g == bit) & F.col(name).isNotNull()
+        return F.min(F.when(pick, F.struct((-n).alias("neg"), F.col(name).alias("nm"))))
+
+    per_day = sets.groupBy("day").agg(
+        F.sum(F.when(g == 3, n)).alias("article_count"),
+        leader(1, "topic_name").alias("bt"),
+        leader(2, "source_name").alias("bs"),
     )
+    by_day = Window.orderBy("day")
+    prev_day, prev_n = F.lag("day").over(by_day), F.lag("article_count").over(by_day)
+    before = F.when(prev_day == F.date_sub("day", 1), prev_n).otherwise(F.lit(0))
+    return per_day.select(
+        "day", F.col("article_count").cast("bigint").alias("article_count"),
+        F.col("bt.nm").alias("top_topic"), F.col("bs.nm").alias("top_source"),
+        (F.col("article_count") - before).cast("bigint").alias("change"),
+    ).orderBy("day")
 
 
 def classify_articles(fact: DataFrame) -> DataFrame:
