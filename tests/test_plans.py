@@ -26,3 +26,22 @@ def test_scans_prune_columns_and_push_filters(spark, sf0001):
     plan = _plan(reports.recent_topic_trends(spark, sf0001))
     assert "PushedFilters: [IsNotNull(published_at), GreaterThanOrEqual(published_at" in plan
     assert "ReadSchema: struct<topic_id:bigint,published_at:timestamp>" in plan
+
+
+def test_dedupe_combines_before_the_shuffle(spark, sf0001):
+    plan = _plan(feeds.dedupe_first_seen(spark, sf0001))
+    partial = plan.find("partial_min")
+    assert partial > 0 and plan.find("Exchange hashpartitioning(feed") < partial
+    assert "Window" not in plan
+
+
+def test_per_document_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(text.tfidf_keywords(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_daily_insights_reads_the_fact_once(spark, sf0001):
+    df = reports.daily_insights(spark, sf0001)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("article_facts.parquet") == 1
