@@ -175,17 +175,19 @@ def test_page_chain_stops_at_first_empty_page(spark):
 
 
 def test_info_and_malformed_messages(spark):
-    # Made-up messages for the test; m2 is deliberately truncated JSON.
+    # Made-up messages for the test; m2 is deliberately truncated JSON and
+    # m4 deliberately holds a byte that is not valid UTF-8.
     msgs = spark.createDataFrame(
         [("m1", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/info", "data": {"version": "4"}}')),
          ("m2", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/articles", "data": {"id": 1')),
-         ("m3", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/articles", "data": {"id": 1, "summary": "NASA Mars"}}'))],
+         ("m3", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/articles", "data": {"id": 1, "summary": "NASA Mars"}}')),
+         ("m4", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/blogs", "data": {"title": "\xff"}}'))],
         "message_id string, publish_time timestamp, payload binary",
     )
     gaz = S.gazetteer_as_map(spark.createDataFrame([("NASA Mars", "OTHER")], "name string, entity_type string"))
     dec = S.decode(msgs)
     assert {(r.message_id, r.route, r.corrupt) for r in dec.collect()} == {
-        ("m1", "info", False), ("m2", None, True), ("m3", "articles", False)}
+        ("m1", "info", False), ("m2", None, True), ("m3", "articles", False), ("m4", None, True)}
     enr = {r.message_id: r for r in S.enrich(S.item_fields(dec.filter("not corrupt")), gaz).collect()}
     assert enr["m1"].topic is None and enr["m1"].keywords is None
     assert (enr["m3"].topic, enr["m3"].keywords, enr["m3"].entities) == ("science", ["NASA Mars"], ["OTHER"])
