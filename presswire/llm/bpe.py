@@ -25,8 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.llm.inputs import corpus_table
-from presswire.llm.textbytes import slices
+from presswire.llm.inputs import corpus_table, with_text_results
 
 #: How the vocabulary's texts are split into words.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -152,37 +151,38 @@ def encoder(spec: str) -> Encoder:
     return Encoder(json.loads(spec))
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode whole texts and decode them again.
+def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with its whole texts encoded, and decoded again.
 
     ``vocabulary`` is the path of a tokenizer file (JSON) on the machine that
-    plans the job; executors get its content by broadcast.  Returns the id,
-    ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers, packed) and
-    ``decoded``.  A null text counts as an empty one: no tokens.
+    plans the job; executors get its content by broadcast.  Adds ``n_tokens``,
+    ``ids`` (little-endian unsigned 32-bit integers, packed) and ``decoded``.
+    A null text counts as an empty one: no tokens.
     """
     with open(vocabulary, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    id_type = dict(docs.dtypes)[id_col]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         own = encoder(shared.value)
-        for batch in batches:
-            for first, offsets, _ in slices(batch.column(1)):
-                part = batch.slice(first, len(offsets) - 1)
-                ids = list(own.encode_batch([t or "" for t in part.column(1).to_pylist()]))
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
-                    pa.array(ids, pa.binary()), pa.array([own.decode(i) for i in ids], pa.string()),
-                ], [id_col, "n_tokens", "ids", "decoded"])
 
-    return docs.select(id_col, text_col).mapInArrow(
-        encode, f"`{id_col}` {id_type}, n_tokens long, ids binary, decoded string")
+        def encode(texts: pa.Array) -> list[pa.Array]:
+            ids = list(own.encode_batch([t or "" for t in texts.to_pylist()]))
+            return [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array([own.decode(i) for i in ids], pa.string())]
+
+        return encode
+
+    return with_text_results(docs, text_col, {"n_tokens": "long", "ids": "binary", "decoded": "string"}, start)
+
+
+def default_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and checksums of the ids and the decoded text, per document."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary)
+    encoded = encode_texts(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), default_vocabulary())
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

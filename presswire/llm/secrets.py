@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.llm.inputs import corpus_table
+from presswire.llm.inputs import corpus_table, with_text_results
 from presswire.llm.textbytes import slices
 
 #: Sets of alternative literals above this size aren't multiplied out further.
@@ -173,57 +173,52 @@ def _scan(texts: pa.Array, rules: tuple[Rule, ...], index: TrigramIndex) -> list
     return spans
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Id and ``secrets`` (array of kind, start, end) of every row.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``secrets``, an array of (kind, start, end).
 
     Positions count code points, ``end`` is exclusive.  Spans are ordered by
     start, then by rule.  Spans of different kinds may overlap; those of one
     kind never do.  A null or empty text has an empty array.
     """
-    id_type = dict(docs.dtypes)[id_col]
+    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         index = TrigramIndex(rules)
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            found = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in spans]
-                     for spans in _scan(batch.column(1), rules, index)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], [id_col, "secrets"])
+        return lambda texts: [pa.array([[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in spans]
+                                        for spans in _scan(texts, rules, index)], span)]
 
-    return docs.select(id_col, text_col).mapInArrow(
-        scan, f"`{id_col}` {id_type}, secrets array<struct<kind: string, start: long, end: long>>")
+    return with_text_results(
+        docs, text_col, {"secrets": "array<struct<kind: string, start: long, end: long>>"}, start)
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
+def _masked(text: str | None, spans: list[tuple[int, int, int]], mask: str) -> str | None:
+    parts, done = [], 0
+    for start, _, end in spans:
+        if start > done or not parts:
+            parts += [text[done:start], mask]
+        done = max(done, end)
+    return "".join(parts) + text[done:] if parts else text
+
+
+def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
                  mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``.
 
     Touching or overlapping secrets give one mask.  Null texts stay null.
     """
+    names = docs.columns
 
-    @F.pandas_udf("string")
-    def masked(texts):
-        import pandas as pd
-
-        values = pa.array(texts, pa.string(), from_pandas=True)
-        out = values.to_pylist()
-        for row, spans in enumerate(_scan(values, rules, TrigramIndex(rules))):
-            if spans:
-                text, parts, done = out[row], [], 0
-                for start, _, end in spans:
-                    if start > done or not parts:
-                        parts += [text[done:start], mask]
-                    done = max(done, end)
-                out[row] = "".join(parts) + text[done:]
-        return pd.Series(out, dtype=object)
+    def start():
+        index = TrigramIndex(rules)
+        return lambda texts: [pa.array([_masked(text, spans, mask) for text, spans in zip(
+            texts.to_pylist(), _scan(texts, rules, index))], pa.string())]
 
-    return docs.withColumn(text_col, masked(F.col(text_col)))
+    return with_text_results(docs, text_col, {text_col: "string"}, start).select(names)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the base kinds and all spans."""
-    found = find_secrets(corpus_table(spark, data_dir, "documents"))
+    found = find_secrets(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     kinds = [rule.kind for rule in BASE_RULES]
 
     def written(spans):

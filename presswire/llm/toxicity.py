@@ -9,14 +9,12 @@ which sentences, and which words, are to blame.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.llm.inputs import corpus_table
+from presswire.llm.inputs import corpus_table, with_text_results
 from presswire.llm.language import held_out
 from presswire.llm.textbytes import running_hash, slices, span_hashes, word_spans
 
@@ -161,31 +159,28 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return short.join(F.broadcast(chosen.select("id", "label")), "id").orderBy("id").select("text", "label").toArrow()
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """Id, ``score`` (0 to 1) and the most toxic sentence of every document.
+def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``score`` (0 to 1) and the most toxic sentence of each text.
 
-    The sentence is given as its score and its byte range in the UTF-8 text.
-    A null text, or one without words, scores 0 with an empty range.  Ties
-    between sentences go to the first.
+    The sentence is given as ``sentence_score`` and its byte range in the
+    UTF-8 text.  A null text, or one without words, scores 0 with an empty
+    range.  Ties between sentences go to the first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    id_type = dict(docs.dtypes)[id_col]
+    return with_text_results(
+        docs, text_col,
+        {"score": "double", "sentence_score": "double", "sentence_start": "long", "sentence_end": "long"},
+        lambda: lambda texts: [pa.array(x) for x in score_texts(texts, shared.value)])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, score_texts(batch.column(1), shared.value))],
-                [id_col, "score", "sentence_score", "sentence_start", "sentence_end"])
 
-    return docs.select(id_col, text_col).mapInArrow(
-        score, f"`{id_col}` {id_type}, score double, sentence_score double, sentence_start long, sentence_end long")
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Word weights learned from the labelled documents that aren't held out."""
+    sample = training_sample(docs, labels.filter(~held_out()))
+    return fit_noisy_or(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
-    sample = training_sample(docs, labels.filter(~held_out()))
-    weights = fit_noisy_or(sample["text"].combine_chunks(), sample["label"].to_numpy())
-    return score_toxicity(docs, weights).withColumns({
+    return score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels)).drop("text").withColumns({
         "held_out": held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
