@@ -4,7 +4,7 @@ A byte goes if it lies in a 50-byte string that also starts in a document of
 smaller id.  Such strings are found by sorting suffixes, but never those of
 the whole corpus at once:
 
-1. Each 50-byte window picks an anchor, its 12 bytes of smallest hash.  Equal
+1. Each 50-byte window picks an anchor, its 24 bytes of smallest hash.  Equal
    windows pick equal anchors.  Anchors found in one document only can't
    belong to a repeated window, and most are ruled out here.
 2. The text around the other anchors is cut into short pieces, and pieces with
@@ -20,7 +20,7 @@ are grouped by their text, with the smallest id taken before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +28,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswire.llm.buckets import PACKED, bucket_count, pack, per_bucket
 from presswire.llm.inputs import corpus_table, staged
 from presswire.llm.textbytes import mix, slices
 
 WINDOW = 50
-ANCHOR = 12
+ANCHOR = 24
 #: Places in a window where its anchor can start.
 REACH = WINDOW - ANCHOR + 1
 #: Pieces whose suffixes are sorted together, and copies from which an anchor counts as very common.
 COLLECTION = 20_000
 COMMON = 200_000
+#: Bytes of pieces that a task packs at a time.
+PACK_BYTES = 16 << 20
 
 
 def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,10 +51,14 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     wide = data.astype(np.uint64)
     for shift in (1, 2, 4):
         wide = wide[:-shift] | (wide[shift:] << np.uint64(8 * shift))
-    keys = mix(wide[:len(data) - ANCHOR + 1] * np.uint64(0x9E3779B97F4A7C15)
-               + (wide[4:] >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F))
+    count = len(data) - ANCHOR + 1
+    keys = wide[:count].copy()
+    for at in range(8, ANCHOR, 8):
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys += wide[at:at + count] ^ (keys >> np.uint64(32))
+    keys = mix(keys) >> np.uint64(16)
     bits = np.uint64(len(data).bit_length())
-    least = ((keys >> bits) << bits) | np.arange(len(keys), dtype=np.uint64)  # of equal hashes the first
+    least = (keys << np.uint64(16) >> bits << bits) | np.arange(len(keys), dtype=np.uint64)  # of equal hashes the first
     size = 1
     while 2 * size <= REACH:
         least = np.minimum(least[:-size], least[size:])
@@ -69,33 +76,27 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
             inside[np.append(starts[1:], len(inside)) - 1])
 
 
-def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
+def shared_anchors(texts: DataFrame) -> DataFrame:
     """(id, key, common): anchors of each document (id, text) that others have too.
 
-    Keys travel packed, one row per batch and hash bucket, so the shuffle has
-    few rows.  ``common`` marks keys with ``COMMON`` or more copies.
+    ``common`` marks keys with ``COMMON`` or more copies.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = bucket_count(texts)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             found = [(ids[first + document], key) for first, offsets, data in slices(batch.column(1))
                      for document, key, _, _ in (anchors(offsets, data),)]
-            if not found:
-                continue
-            owner, key = (np.concatenate(x) for x in zip(*found))
-            bucket = (key.view(np.uint64) >> np.uint64(16)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            used = np.flatnonzero(np.diff(cuts)).tolist()
-            for b in used:
-                rows = order[cuts[b]:cuts[b + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([owner[rows].tobytes()]), pa.array([key[rows].tobytes()])],
-                    ["bucket", "ids", "keys"])
-
-    def share(bucket: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        owner = np.frombuffer(b"".join(ids for ids, _ in bucket), np.int64)
-        key = np.frombuffer(b"".join(keys for _, keys in bucket), np.int64)
+            if found:
+                owner, key = (np.concatenate(x) for x in zip(*found))
+                rows = pa.RecordBatch.from_arrays([pa.array(owner), pa.array((key & 0xFFFFFFFF).astype(np.uint32)),
+                                                   pa.array((key >> 32).astype(np.uint16))], ["id", "low", "high"])
+                yield pack(rows, key % buckets, buckets)
+
+    def share(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        owner = rows["id"].to_numpy()
+        key = rows["low"].to_numpy().astype(np.int64) | rows["high"].to_numpy().astype(np.int64) << 32
         order = np.lexsort((owner, key))
         owner, key = owner[order], key[order]
         new = np.append(True, key[1:] != key[:-1])
@@ -104,29 +105,26 @@ def shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         several = owner[starts] != owner[ends - 1]
         group = np.cumsum(new) - 1
         keep = several[group] & (new | np.append(True, owner[1:] != owner[:-1]))
-        return pa.RecordBatch.from_arrays([pa.array(owner[keep]), pa.array(key[keep]), pa.array(
+        yield pa.RecordBatch.from_arrays([pa.array(owner[keep]), pa.array(key[keep]), pa.array(
             (ends - starts >= COMMON)[group[keep]])], ["id", "key", "common"])
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held = None, []
-        for batch in batches:
-            for bucket, ids, keys in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket != at and held:
-                    yield share(held)
-                    held = []
-                at = bucket
-                held.append((ids, keys))
-        if held:
-            yield share(held)
-
-    packed = texts.mapInArrow(pack, "bucket int, ids binary, keys binary")
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        match, "id long, key long, common boolean")
+    return per_bucket(texts.mapInArrow(collect, PACKED), share, "id long, key long, common boolean")
 
 
-def _pieces(texts: DataFrame) -> DataFrame:
+def _pieces(texts: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """(key, id, at, piece) around the anchors that each row of (id, text, keys) lists."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for rows in found(batches):
+            held.append(rows)
+            size += rows.nbytes
+            if size >= PACK_BYTES:
+                yield finish(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                held, size = [], 0
+        if size:
+            yield finish(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, offsets, data in slices(batch.column(1)):
@@ -134,9 +132,9 @@ def _pieces(texts: DataFrame) -> DataFrame:
                 owner = pc.list_parent_indices(wanted).to_numpy().astype(np.uint64)
                 if not len(owner):
                     continue
-                asked = mix(wanted.flatten().to_numpy().view(np.uint64) + owner)
+                asked = mix(wanted.flatten().to_numpy().view(np.uint64) + (owner << np.uint64(48)))
                 document, key, first, last = anchors(offsets, data)
-                there = np.isin(mix(key.view(np.uint64) + document.astype(np.uint64)), asked)
+                there = np.isin(mix(key.view(np.uint64) + (document.astype(np.uint64) << np.uint64(48))), asked)
                 document, key, first, last = document[there], key[there], first[there], last[there]
                 whole = data.tobytes()
                 yield pa.RecordBatch.from_arrays([
@@ -144,7 +142,7 @@ def _pieces(texts: DataFrame) -> DataFrame:
                     pa.array([whole[a:b] for a, b in zip(first.tolist(), (last + WINDOW).tolist())], pa.binary()),
                 ], ["key", "id", "at", "piece"])
 
-    return texts.mapInArrow(cut, "key long, id long, at long, piece binary")
+    return texts.mapInArrow(cut, schema)
 
 
 def sorted_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,13 +191,18 @@ def _repeated(key: np.ndarray, ids: np.ndarray, at: np.ndarray, pieces: list[byt
     number: dict[tuple[int, bytes], int] = {}
     distinct = np.array([number.setdefault(k, len(number)) for k in zip(key.tolist(), pieces)])
     texts = [piece for _, piece in number]
-    least = np.full(len(texts), np.iinfo(np.int64).max)
+    never = np.iinfo(np.int64).max
+    least = np.full(len(texts), never)
     np.minimum.at(least, distinct, ids)
-    piece, place, group = sorted_windows(texts)
-    first = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, least[piece])
-    earliest = np.full((len(texts), REACH), np.iinfo(np.int64).max)
-    earliest[piece, place] = first[group]
+    earliest = np.where(np.arange(REACH) <= np.array([len(t) - WINDOW for t in texts])[:, None], least[:, None], never)
+    _, group, sizes = np.unique([k for k, _ in number], return_inverse=True, return_counts=True)
+    differing = np.flatnonzero(sizes[group] > 1)  # equal pieces alone need no sorting
+    if len(differing):
+        piece, place, group = sorted_windows([texts[i] for i in differing])
+        piece = differing[piece]
+        first = np.full(group[-1] + 1, never)
+        np.minimum.at(first, group, least[piece])
+        earliest[piece, place] = first[group]
     row, place = np.nonzero(earliest[distinct] < ids[:, None])
     opens = np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)) if len(row) else np.zeros(0, bool)
     starts = np.flatnonzero(opens)
@@ -209,27 +212,19 @@ def _repeated(key: np.ndarray, ids: np.ndarray, at: np.ndarray, pieces: list[byt
         pa.array(at[row[starts]] + place[ends] + WINDOW)], ["id", "start", "end"])
 
 
-def repeated_spans(pieces: DataFrame) -> DataFrame:
-    """(id, start, end) of text in ``pieces`` that a document of smaller id has."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for at in range(0, len(batch), COLLECTION):
-                held.append(batch.slice(at, COLLECTION))
-                if sum(map(len, held)) >= COLLECTION:
-                    table = pa.Table.from_batches(held)
-                    key = table["key"].to_numpy()
-                    whole = int(np.searchsorted(key, key[-1]))  # the last key may go on
-                    if whole:
-                        yield solve(table.slice(0, whole))
-                    held = table.slice(whole).to_batches()
-        if held:
-            yield solve(pa.Table.from_batches(held))
-
-    def solve(table: pa.Table) -> pa.RecordBatch:
-        return _repeated(*(table[c].to_numpy() for c in ("key", "id", "at")), table["piece"].to_pylist())
+def repeated_spans(packed: DataFrame) -> DataFrame:
+    """(id, start, end) of text in packed pieces that a document of smaller id has."""
+    def find(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.take(pa.array(np.argsort(rows["key"].to_numpy(), kind="stable"))).combine_chunks()
+        key = rows["key"].to_numpy()
+        start = 0
+        while start < len(key):
+            end = int(np.searchsorted(key, key[min(start + COLLECTION, len(key)) - 1], "right"))
+            part = rows.slice(start, end - start)
+            yield _repeated(*(part[c].to_numpy() for c in ("key", "id", "at")), part["piece"].to_pylist())
+            start = end
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(find, "id long, start long, end long")
+    return per_bucket(packed, find, "id long, start long, end long")
 
 
 def _common_spans(pieces: DataFrame) -> DataFrame:
@@ -249,17 +244,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cross documents; repeats within one document stay.  A null text counts as
     an empty one.  Ids must be unique whole numbers.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = staged(shared_anchors(texts, buckets), "shared-anchors")
+    buckets = bucket_count(docs)
+    shared = staged(shared_anchors(texts), "shared-anchors")
 
-    def pieces(keys: DataFrame) -> DataFrame:
-        return _pieces(texts.join(keys.groupBy("id").agg(F.collect_list("key").alias("keys")), "id", "left"))
+    def with_keys(keys: DataFrame) -> DataFrame:
+        return texts.join(keys.groupBy("id").agg(F.collect_list("key").alias("keys")), "id", "left")
 
-    spans = repeated_spans(pieces(shared.filter("NOT common")))
+    spans = repeated_spans(_pieces(with_keys(shared.filter("NOT common")), lambda rows: pack(
+        rows, rows["key"].to_numpy() % buckets, buckets), PACKED))
     if not shared.filter("common").isEmpty():
-        spans = spans.union(_common_spans(pieces(shared.filter("common"))))
+        spans = spans.union(_common_spans(_pieces(
+            with_keys(shared.filter("common")), lambda rows: rows, "key long, id long, at long, piece binary")))
     listed = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
