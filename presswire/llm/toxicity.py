@@ -75,22 +75,23 @@ def fit_noisy_or(texts: pa.Array, toxic: np.ndarray, epochs: int = 140, rate: fl
     ``MIN_DOCUMENTS`` documents get no weight.  If the labels are all alike
     there is nothing to learn, and every document scores 0.
     """
-    words, sentences, owners, n_sentences = [], [], [], 0
+    parts, n_sentences = [], 0
+    documents = np.zeros(BUCKETS, np.int32)
     for first, offsets, data in slices(texts):
         bucket, sentence, begins = _sentences(data, offsets)
-        used, sentence = np.unique(sentence, return_inverse=True)
-        words.append(bucket)
-        sentences.append(sentence + n_sentences)
-        owners.append(first + np.searchsorted(offsets, begins[used], "right") - 1)
-        n_sentences += len(used)
+        bucket, sentence = _once(bucket, sentence)
+        owner = np.searchsorted(offsets, begins, "right") - 1
+        documents += np.bincount(np.unique(owner[sentence] * BUCKETS + bucket) % BUCKETS, minlength=BUCKETS).astype(np.int32)
+        parts.append((bucket.astype(np.int32), (sentence + n_sentences).astype(np.int32), (first + owner).astype(np.int32)))
+        n_sentences += len(begins)
     weights = np.zeros(BUCKETS, np.float32)
     if not n_sentences or toxic.min() == toxic.max():
         return weights
-    word, sentence, owner = map(np.concatenate, (words, sentences, owners))
-    pairs = np.unique(owner[sentence] * BUCKETS + word)
-    common = np.bincount(pairs % BUCKETS, minlength=BUCKETS) >= MIN_DOCUMENTS
-    keep = common[word]
-    word, sentence = _once(word[keep], sentence[keep])
+    kept = [documents[bucket] >= MIN_DOCUMENTS for bucket, _, _ in parts]
+    word = np.concatenate([bucket[k] for (bucket, _, _), k in zip(parts, kept)])
+    sentence = np.concatenate([s[k] for (_, s, _), k in zip(parts, kept)])
+    owner = np.concatenate([o for _, _, o in parts])
+    del parts, kept
     vocabulary, word = np.unique(word, return_inverse=True)
 
     positive = toxic.astype(bool)
