@@ -10,9 +10,11 @@ def parse_timestamp(text: Column) -> Column:
     """Full ISO-8601 parse honouring fraction and offset, as a UTC instant.
 
     Empty, NULL or unparseable text (such as ``dd/MM/yyyy HH:mm``) gives
-    NULL instead of failing the job.
+    NULL instead of failing the job.  So does text without a date or a time
+    of day, which a plain cast would complete with today or midnight.
     """
-    return F.nullif(F.trim(text), F.lit("")).try_cast("timestamp")
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), trimmed).try_cast("timestamp")
 
 
 def parse_timestamp_seconds(text: Column) -> Column:

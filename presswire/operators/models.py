@@ -40,7 +40,8 @@ def title_term_stages(input_col: str = "title_text", prefix: str = "title",
     if buckets:
         stages.append(HashingTF(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_vec", numFeatures=buckets))
     else:
-        stages.append(CountVectorizer(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_vec", binary=True))
+        stages.append(CountVectorizer(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_vec", binary=True,
+                                      vocabSize=(1 << 31) - 1))
     return stages
 
 
@@ -67,7 +68,7 @@ def regression_pipeline(numeric: Sequence[str], categorical: Sequence[str], labe
         outputCol="features", handleInvalid="keep",
     )
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction",
-                          regParam=0.0, elasticNetParam=0.0, solver="normal", standardization=False)
+                          regParam=0.0, elasticNetParam=0.0, solver="auto", standardization=False)
     return Pipeline(stages=[*stages, assembler, lr])
 
 

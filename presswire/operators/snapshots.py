@@ -24,10 +24,11 @@ def as_date(value: str | dt.date) -> dt.date:
 
 
 def write_snapshot(df: DataFrame, store: str, day: str | dt.date) -> None:
-    """Write ``df`` as the snapshot of ``day``, replacing only that date."""
-    dated = df.withColumn("snapshot_date", F.lit(as_date(day)))
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(store))
+    """Write ``df`` as the snapshot of ``day``, replacing only that date.
+
+    A snapshot without rows clears the date.
+    """
+    df.drop("snapshot_date").write.mode("overwrite").parquet(f"{store}/snapshot_date={as_date(day)}")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

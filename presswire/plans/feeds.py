@@ -209,36 +209,43 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("endpoint", "value")
 
 
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+
+
 def validate_rows(items: DataFrame) -> DataFrame:
-    """Check raw rows against the item rules; give every row a verdict.
+    """Add ``status`` and ``reason``, the first rule that a rejected row breaks.
 
-    A row is rejected (with the first failing reason) when its feed is not
-    a content feed, its id or url is missing, its title is NULL, or its
-    ``published_at`` is present but not ISO-8601.
+    In order: the id is there, the url isn't blank, the feed is a content
+    feed, ``published_at`` is an ISO-8601 date and time, and so is
+    ``updated_at`` unless it is NULL.
     """
+    def iso(name: str):
+        parsed = F.when(F.col(name).rlike(ISO_TIMESTAMP), F.col(name)).try_cast("timestamp")
+        return parsed.isNotNull()
+
     reason = (
-        F.when(~F.coalesce(F.col("feed").isin(*feeds.CONTENT_FEEDS), F.lit(False)), F.lit("unknown feed"))
-        .when(F.col("id").isNull(), F.lit("missing id"))
-        .when(F.col("url").isNull(), F.lit("missing url"))
-        .when(F.col("title").isNull(), F.lit("missing title"))
-        .when(
-            (F.length(F.trim(F.coalesce(F.col("published_at"), F.lit("")))) > 0)
-            & parse_timestamp(F.col("published_at")).isNull(),
-            F.lit("bad published_at"),
-        )
+        F.when(F.col("id").isNull(), "missing_id")
+        .when(F.coalesce(F.col("url"), F.lit("")).rlike(r"^\s*$"), "missing_url")
+        .when(~F.coalesce(F.col("feed").isin(*feeds.CONTENT_FEEDS), F.lit(False)), "bad_feed")
+        .when(~iso("published_at"), "bad_published_at")
+        .when(F.col("updated_at").isNotNull() & ~iso("updated_at"), "bad_updated_at")
     )
-    return items.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return items.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+
+
+VERDICT = ["feed", "id", "url", "published_at", "status", "reason"]
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept valid raw rows and quarantine the rest with a reason."""
+    """Stage the valid raw rows and quarantine the rest with a reason."""
     run_dir = new_run_dir(spark, "validate_feed_rows")
-    checked = validate_rows(_items(spark, data_dir)).select(
-        "feed", "id", "url", "title", "published_at", "accepted", "reason"
-    )
-    checked.write.mode("overwrite").partitionBy("accepted").parquet(f"{run_dir}/checked")
-    back = spark.read.parquet(f"{run_dir}/checked")
-    return back.withColumn("accepted", F.col("accepted").cast("boolean")).select(*checked.columns)
+    checked = validate_rows(_items(spark, data_dir))
+    checked.filter("status = 'accepted'").drop("status", "reason").write.parquet(f"{run_dir}/staging")
+    checked.filter("status = 'rejected'").write.parquet(f"{run_dir}/quarantine")
+    accepted = spark.read.parquet(f"{run_dir}/staging").withColumns(
+        {"status": F.lit("accepted"), "reason": F.lit(None).cast("string")})
+    return accepted.select(VERDICT).union(spark.read.parquet(f"{run_dir}/quarantine").select(VERDICT))
 
 
 def feed_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:

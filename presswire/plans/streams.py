@@ -26,7 +26,7 @@ MESSAGE_FILE = "feed_messages.parquet"
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return S.read_message_stream(spark, data_dir, MESSAGE_FILE)
+    return S.read_message_stream(spark, f"{data_dir.rstrip('/')}/{MESSAGE_FILE}")
 
 
 def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -110,60 +110,33 @@ def append_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLAY_COLUMNS = ["route", "item_id", "message_id", "publish_time", "title"]
-REPLAY_SCHEMA = "route string, item_id string, message_id string, publish_time timestamp, title string"
-# How long (in publish time) an item's key is kept in streaming state.
-REPLAY_HORIZON = "3 days"
 
 
 def dedupe_replays_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep the earliest message per (route, item id), dropping later replays.
-
-    Two chained streams, both in the JVM:
-
-    1. each micro-batch of messages is reduced to its earliest message per
-       key and appended to ``<out>_candidates`` (one file set per batch, so
-       keys are unique within a file; a replayed batch only repeats rows);
-    2. the candidates are read one file per trigger, in arrival order, and
-       recent repeats are dropped by ``dropDuplicatesWithinWatermark`` whose
-       state per key expires after ``REPLAY_HORIZON`` of publish time;
-       replays arriving after that are caught by an anti-join with the rows
-       already written (all batches but the one being written, so a
-       replayed batch still finds its own keys new).
-    """
-    candidates = f"{out}_candidates"
+    """Append each micro-batch's earliest message per (route, item id) to ``out``.
 
+    A batch writes only its own folder and reads no earlier one, so its cost
+    doesn't grow with the stream.  ``earliest_messages`` settles the rest.
+    """
     def reduce_batch(batch: DataFrame, batch_id: int) -> None:
         content = S.item_fields(batch.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
-        best = content.filter(F.col("item_id").isNotNull()).groupBy("route", "item_id").agg(
-            F.min(F.struct("publish_time", "message_id", "title")).alias("b")
-        ).select("route", "item_id", "b.message_id", "b.publish_time", "b.title")
-        best.coalesce(1).write.mode("append").parquet(candidates)
-
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(reduce_batch),
-                    f"{checkpoint}/reduce")
-
-    def keep_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch
-        try:
-            seen = spark.read.parquet(out).filter(F.col("batch_id") != batch_id).select("route", "item_id")
-            fresh = fresh.join(seen, ["route", "item_id"], "left_anti")
-        except AnalysisException:
-            pass
-        S.write_batch(fresh.select(*REPLAY_COLUMNS), out, batch_id)
-
-    firsts = (
-        spark.readStream.schema(REPLAY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(candidates)
-        .withWatermark("publish_time", REPLAY_HORIZON)
-        .dropDuplicatesWithinWatermark(["route", "item_id"])
-    )
-    S.run_available(firsts.writeStream.foreachBatch(keep_new), f"{checkpoint}/keep")
+        S.write_batch(earliest_messages(content.filter(F.col("item_id").isNotNull())), out, batch_id)
+
+    S.run_available(S.decode(stream).writeStream.foreachBatch(reduce_batch), checkpoint)
+
+
+def earliest_messages(messages: DataFrame) -> DataFrame:
+    """The earliest message per (route, item id), in whatever order they came."""
+    return messages.groupBy("route", "item_id").agg(
+        F.min(F.struct("publish_time", "message_id", "title")).alias("first")
+    ).select("route", "item_id", "first.message_id", "first.publish_time", "first.title")
 
 
 def dedupe_stream_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per streamed item per route: its earliest message."""
     run = new_run_dir(spark, "dedupe_stream_replays")
     dedupe_replays_into(spark, _stream(spark, data_dir), f"{run}/items", f"{run}/_checkpoint")
-    return read_batches(spark, f"{run}/items", REPLAY_COLUMNS)
+    return earliest_messages(read_batches(spark, f"{run}/items", REPLAY_COLUMNS))
 
 
 LIVE = ["window_start", "window_end", "topic", "message_count"]
@@ -177,7 +150,8 @@ def live_counts_into(spark: SparkSession, stream: DataFrame, out: str, checkpoin
     each emission exactly-once across restarts.  State for a day is
     dropped once emitted.
     """
-    decoded = S.once_per_message(S.decode(stream))
+    # The watermark closes windows; no message comes more than a day late here.
+    decoded = S.decode(stream).withWatermark("publish_time", "1 day").dropDuplicatesWithinWatermark(["message_id"])
     content = S.item_fields(decoded.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
     counts = content.groupBy(
         F.window("publish_time", "1 day"), S.section_topic(F.col("summary")).alias("topic")
@@ -307,4 +281,6 @@ def upsert_stream_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = table(spark, data_dir, "article_facts").withColumn("load_id", F.lit("seed"))
     seed.write.mode("overwrite").partitionBy("load_id").parquet(fact_path)
     upsert_articles_into(spark, _stream(spark, data_dir), fact_path, f"{run}/_checkpoint")
-    return spark.read.parquet(fact_path).select(*schemas.FACT_ARTICLE.fieldNames())
+    return spark.read.parquet(fact_path).select(
+        "article_id", "url", "published_at", "title", "summary", "source_id", "topic_id", "visits", "shares",
+        "front_page_duration")

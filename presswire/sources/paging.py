@@ -46,20 +46,21 @@ def _fetcher(fetch: Fetch, max_retries: int, wait_seconds: float):
 
 
 def _stops(landed: DataFrame) -> DataFrame:
-    """Per feed, the first page whose answer is not a page with results."""
+    """Per feed, the first page whose answer is not a page with results, and its status."""
     parsed = F.from_json("body", schemas.PAGE_BODY)
     ends = (F.col("status") != 200) | (F.coalesce(F.size(parsed["results"]), F.lit(0)) <= 0)
-    return landed.filter(ends).groupBy("feed").agg(F.min("page").alias("stop_page"))
+    return landed.filter(ends).groupBy("feed").agg(F.min(F.struct("page", "status")).alias("stop"))
 
 
 def read_paged_feed(spark: SparkSession, feeds: Sequence[str], fetch: Fetch, landing: str,
                     first_round: int = 4, max_pages: int = 1_000_000, max_retries: int = 5,
                     wait_seconds: float = 5.0) -> DataFrame:
-    """Fetch pages 1, 2, ... of each feed until its first empty or failed page.
+    """Fetch pages 1, 2, ... of each feed until its first empty or missing page.
 
     Returns the landed pages before each feed's stop, as
     ``(feed, page, status, attempts, body)``; everything fetched is kept in
-    ``landing``.  A feed that never stops within ``max_pages`` raises.
+    ``landing``.  A server error, or a rate limit that outlasts the retries,
+    raises an error naming feed and page.  A feed that never stops within ``max_pages`` raises.
     """
     start = {f: 1 for f in feeds}
     stop: dict[str, int] = {}
@@ -75,7 +76,9 @@ def read_paged_feed(spark: SparkSession, feeds: Sequence[str], fetch: Fetch, lan
         wanted.mapInPandas(fetch_pages, LANDED_SCHEMA).write.mode("append").parquet(landing)
         round_pages = spark.read.parquet(landing).filter(F.col("feed").isin(*open_feeds))
         for row in _stops(round_pages).collect():
-            stop[row.feed] = row.stop_page
+            if row.stop.status not in (200, 404):
+                raise RuntimeError(f"feed {row.feed} failed on page {row.stop.page} with status {row.stop.status}")
+            stop[row.feed] = row.stop.page
         for f in open_feeds:
             start[f] += size
         size *= 2

@@ -32,18 +32,18 @@ _ITEM_TEXT = StructType([
     StructField("updated_at", StringType(), True),
 ])
 
-# Dedupe state is kept for this much publish time; delivery order follows
-# publish time closely, so copies arrive well within it.
-DEDUPE_HORIZON = "1 day"
 
+def read_message_stream(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read of message files (Parquet): one file, or a folder of them.
 
-def read_message_stream(spark, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read of message files (Parquet) dropped into ``folder``."""
-    reader = spark.readStream.schema(schemas.MESSAGE).option("pathGlobFilter", file_glob)
+    Raises if there is nothing at ``path``.
+    """
+    spark.read.parquet(path)
+    reader = spark.readStream.schema(schemas.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -72,11 +72,11 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def once_per_message(decoded: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message id, with state bounded in time."""
-    if decoded.isStreaming:
-        return decoded.withWatermark("publish_time", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
-            ["message_id"]
-        )
+    """Drop repeated deliveries of a message id, however late they come.
+
+    On a stream the state holds every id seen.  A watermark would bound it,
+    but would also drop messages that arrive late for the first time.
+    """
     return decoded.dropDuplicates(["message_id"])
 
 

@@ -215,13 +215,31 @@ def test_union_feeds_by_name(spark):
 def test_validation_verdicts(spark):
     from presswire.plans.feeds import validate_rows
 
-    # Made-up raw rows for the test, one per rule.
+    # Made-up raw rows for the test, one per rule and one that breaks two.
+    good = "2025-01-01T00:00:00.5+01:00"
     rows = spark.createDataFrame(
-        [(1, "articles", "t", "u", "2025-01-01T00:00:00Z"), (2, "info", "t", "u", None),
-         (None, "blogs", "t", "u", ""), (4, "reports", "t", None, None), (5, "articles", None, "u", None),
-         (6, "articles", "t", "u", "31/01/2025 10:00")],
-        "id long, feed string, title string, url string, published_at string",
+        [(1, "articles", "u", good, None), (2, "info", "u", good, None), (None, "blogs", " ", good, None),
+         (4, "reports", " \t", good, None), (5, "articles", "u", "", None), (6, "articles", "u", "2025-01-01", None),
+         (7, "blogs", "u", good, "yesterday"), (8, "blogs", "u", "2025-13-01T00:00:00Z", good)],
+        "id long, feed string, url string, published_at string, updated_at string",
     )
-    got = {r.id: (r.accepted, r.reason) for r in validate_rows(rows).collect()}
-    assert got == {1: (True, None), 2: (False, "unknown feed"), None: (False, "missing id"),
-                   4: (False, "missing url"), 5: (False, "missing title"), 6: (False, "bad published_at")}
+    got = {r.id: r.reason for r in validate_rows(rows).collect()}
+    assert got == {1: None, 2: "bad_feed", None: "missing_id", 4: "missing_url", 5: "bad_published_at",
+                   6: "bad_published_at", 7: "bad_updated_at", 8: "bad_published_at"}
+
+
+def test_incomplete_timestamps_are_null(spark):
+    from presswire.functions.timecols import parse_timestamp
+
+    rows = spark.createDataFrame([("12:30",), ("2025",), ("2025-01-31",), ("2025-01-31T10:00:00Z",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp(rows.t)).collect()] == [True, True, True, False]
+
+
+def test_empty_snapshot_clears_its_day_only(spark, tmp_path):
+    from presswire.operators.snapshots import write_snapshot
+
+    store = str(tmp_path / "store")
+    for day in ("2025-01-01", "2025-01-02"):
+        write_snapshot(spark.range(3), store, day)
+    write_snapshot(spark.range(0), store, "2025-01-02")
+    assert [str(r.snapshot_date) for r in spark.read.parquet(store).collect()] == ["2025-01-01"] * 3

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from presswire.sources.paging import read_paged_feed
 
 
@@ -47,3 +49,11 @@ def test_reader_stops_at_first_empty_page(spark, tmp_path):
                           first_round=2, wait_seconds=0.0)
     got = sorted((r.feed, r.page, r.status, r.attempts) for r in out.collect())
     assert got == [("articles", 1, 200, 2)] + [("blogs", p, 200, 1) for p in range(1, 6)]
+
+
+def test_reader_reports_a_failing_page(spark, tmp_path):
+    def fetch(feed, page):
+        return (503, "busy") if page == 2 else (200, '{"results": [{"id": 1}]}')
+
+    with pytest.raises(RuntimeError, match="articles failed on page 2"):
+        read_paged_feed(spark, ["articles"], fetch, str(tmp_path / "landing"), first_round=2)

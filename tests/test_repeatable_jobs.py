@@ -85,7 +85,7 @@ def test_replay_dedupe_across_restarts_matches_one_run(spark, sf0001):
     streams.dedupe_replays_into(spark, stream(), f"{run}/items", f"{run}/ckpt")
     second.coalesce(1).write.parquet(f"{inbox}/part2")
     streams.dedupe_replays_into(spark, stream(), f"{run}/items", f"{run}/ckpt")
-    got = streams.read_batches(spark, f"{run}/items", streams.REPLAY_COLUMNS)
+    got = streams.earliest_messages(streams.read_batches(spark, f"{run}/items", streams.REPLAY_COLUMNS))
     want = streams.dedupe_stream_replays(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
@@ -109,3 +109,17 @@ def test_live_counts_across_restarts_match_one_run(spark, sf0001):
     assert got.exceptAll(want).count() == 0
     closed = streams.read_batches(spark, f"{run}/counts", streams.LIVE)
     assert closed.groupBy("window_start", "topic").count().filter("count > 1").count() == 0
+
+
+def test_late_messages_in_a_folder_are_kept(spark, sf0001):
+    run = new_run_dir(spark, "test_late")
+    first, second = _split_messages(spark, sf0001)
+    folder = f"{run}/feed_messages.parquet"
+    second.coalesce(1).write.parquet(folder)
+    streams.decode_into(spark, streams._stream(spark, run), f"{run}/out", f"{run}/ckpt")
+    first.coalesce(1).write.mode("append").parquet(folder)
+    streams.decode_into(spark, streams._stream(spark, run), f"{run}/out", f"{run}/ckpt")
+    got = streams.read_batches(spark, f"{run}/out/decoded", streams.DECODED)
+    want = streams.decode_messages(spark, sf0001)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
