@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +17,11 @@ from presswire import schemas
 from presswire.functions.timecols import utc_date
 from presswire.plans.common import AS_OF, table
 from presswire.session import new_run_dir, use_utc
-from presswire.sources.tables import Warehouse
+from presswire.sources.tables import Warehouse, has_files
 from presswire.streaming import messages as S
 
 MESSAGE_FILE = "feed_messages.parquet"
+ARTICLE_ENDPOINT = "/articles"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,9 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_batches(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Union of all batch folders under ``root`` (empty if none was written)."""
-    try:
+    if has_files(spark, root):
         return spark.read.parquet(root).select(*columns)
-    except AnalysisException:
-        return spark.createDataFrame([], "message_id string").select(
-            *[F.lit(None).alias(c) for c in columns]
-        ).limit(0)
+    return spark.range(0).select(*[F.lit(None).alias(c) for c in columns])
 
 
 DECODED = ["message_id", "publish_time", "endpoint", "route", "corrupt"]
@@ -67,12 +64,11 @@ ROUTED = ["message_id", "route", "item_id", "topic", "keywords", "entities"]
 def route_into(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, out: str,
                checkpoint: str) -> None:
     """Enrich content messages and write one output per route (info as raw JSON)."""
-    gaz = S.gazetteer_as_map(gazetteer).persist()
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(~F.col("corrupt"))
-        enriched = S.enrich(S.item_fields(good), gaz).select(*ROUTED, "data")
+        batch.persist()
+        enriched = S.enrich(S.item_fields(batch.filter(~F.col("corrupt"))), gazetteer).select(*ROUTED, "data")
         S.write_batch(enriched, f"{out}/routes", batch_id, ["route"])
+        batch.unpersist()
 
     S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
 
@@ -89,15 +85,18 @@ def append_articles(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame
                     checkpoint: str, name: str = "articles") -> DataFrame:
     """Append enriched article messages to table ``name`` (created if missing).
 
-    Uses Spark's file sink, whose commit log makes each batch land exactly
-    once even when the job is stopped and started again.
+    Each batch has a folder of its own below the table's, so a batch that is
+    run again after a stop replaces its rows instead of adding them twice.
     """
     wh.declare(name, schemas.STREAM_ARTICLE)
-    path = wh.path(name)
-    gaz = S.gazetteer_as_map(gazetteer)
-    decoded = S.once_per_message(S.decode(stream)).filter(~F.col("corrupt"))
-    rows = S.article_rows(S.enrich(S.item_fields(decoded), gaz))
-    S.run_available(rows.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        articles = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("route") == "articles")))
+        S.write_batch(S.article_rows(S.enrich(articles, gazetteer)), wh.path(name), batch_id)
+        batch.unpersist()
+
+    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
     return wh.table(name).select(*schemas.STREAM_ARTICLE.fieldNames())
 
 
@@ -198,13 +197,13 @@ def live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, out: str,
                 checkpoint: str) -> None:
     """Articles to the eleven-column table; other routes and corrupt messages aside."""
-    gaz = S.gazetteer_as_map(gazetteer).persist()
+    article = F.col("endpoint") == ARTICLE_ENDPOINT
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        enriched = S.enrich(S.item_fields(batch.filter(~F.col("corrupt"))), gaz).persist()
-        S.write_batch(S.article_rows(enriched), f"{out}/articles", batch_id)
-        others = enriched.filter(F.col("route") != "articles").select("message_id", "route", "item_id", "data")
+        enriched = S.enrich(S.item_fields(batch.filter(~F.col("corrupt"))), gazetteer).persist()
+        S.write_batch(S.article_rows(enriched.filter(article)), f"{out}/articles", batch_id)
+        others = enriched.filter(~article).select("message_id", "route", "item_id", "data")
         S.write_batch(others, f"{out}/routes", batch_id, ["route"])
         S.write_batch(batch.filter("corrupt").select("message_id", "publish_time", "payload"),
                       f"{out}/quarantine", batch_id)
@@ -250,7 +249,7 @@ def upsert_articles_into(spark: SparkSession, stream: DataFrame, fact_path: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         load = f"stream-{batch_id}"
-        content = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("route") == "articles")))
+        content = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("endpoint") == ARTICLE_ENDPOINT)))
         current = spark.read.parquet(fact_path).filter(F.col("load_id") != load)
         fresh = content.filter(F.col("url").isNotNull()).join(
             current.select("url").filter(F.col("url").isNotNull()), "url", "left_anti"

@@ -8,9 +8,11 @@ Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from presswire import schemas
 from presswire.operators.dedupe import first_per_key
@@ -19,7 +21,13 @@ CONTENT_FEEDS = ("articles", "blogs", "reports")
 # NULL marker in staged CSV, so that NULL and '' stay apart.
 CSV_NULL = "\\N"
 _CORRUPT = "__corrupt"
-_PAGE_PARSE = StructType(schemas.PAGE_BODY.fields + [StructField(_CORRUPT, StringType(), True)])
+# Item fields are read as text: a value of another type doesn't make the page invalid.
+_ITEM_TEXT = StructType([StructField(f.name, StringType(), True) for f in schemas.FEED_ITEM.fields])
+_PAGE_PARSE = StructType([
+    StructField("next", StringType(), True),
+    StructField("results", ArrayType(_ITEM_TEXT, True), True),
+    StructField(_CORRUPT, StringType(), True),
+])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -111,11 +119,11 @@ def page_items(good_pages: DataFrame) -> DataFrame:
     """
     items = good_pages.select(
         "run_id", "feed", "page", F.posexplode("results").alias("pos", "item")
-    ).filter(F.col("item.id").isNotNull())
+    ).withColumn("id", F.col("item.id").try_cast("bigint")).filter(F.col("id").isNotNull())
     flat = items.select(
-        "run_id", "feed", "page", "pos",
+        "run_id", "feed", "page", "pos", "id",
         *[F.col(f"item.{c}").alias(c) for c in
-          ("id", "title", "url", "news_site", "summary", "published_at", "updated_at")],
+          ("title", "url", "news_site", "summary", "published_at", "updated_at")],
     )
     return first_per_key(
         flat, ["run_id", "feed", "id"], ["page", "pos"],
@@ -160,17 +168,23 @@ def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def read_staged(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read staged JSON or CSV files with an explicit schema, never inferred.
 
     CSV is read as written by ``write_staged``: a header line, RFC 4180
     quoting (inner quotes doubled), fields that may span lines, and NULL
-    written as ``\\N`` so that it differs from a quoted empty string.
+    written as ``\\N`` so that it differs from a quoted empty string.  A text
+    that begins with a backslash is written with one more, which goes again.
     """
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     if fmt == "csv":
-        return (
+        rows = (
             spark.read.schema(schema)
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
@@ -178,6 +192,7 @@ def read_staged(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
             .option("mode", "FAILFAST")
             .csv(path)
         )
+        return _each_text(rows, lambda c: F.when(c.startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(c))
     raise ValueError(f"unsupported staging format: {fmt}")
 
 
@@ -186,7 +201,8 @@ def write_staged(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "json":
         df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     elif fmt == "csv":
-        (df.write.mode("overwrite").option("header", True)
+        escaped = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+        (escaped.write.mode("overwrite").option("header", True)
          .option("quote", '"').option("escape", '"').option("quoteAll", True)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("nullValue", CSV_NULL).option("emptyValue", '""')

@@ -4,14 +4,28 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+OVERWRITE_CONF = "spark.sql.sources.partitionOverwriteMode"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``; filters and projections push down."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet files.  Any other fault in reading them raises."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 class Warehouse:
     """A Spark database whose tables live as Parquet under one folder.
 
@@ -48,12 +62,12 @@ class Warehouse:
         """Create an empty table with exactly ``schema`` unless it exists.
 
         No files are written; later writers (batch or stream) append files
-        under the table's folder.
+        under the table's folder, or in folders below it.
         """
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
-            f"LOCATION '{self.path(table)}'"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.path(table)}'"
         )
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
@@ -65,6 +79,17 @@ class Warehouse:
         writer.saveAsTable(self.name(table))
         return self.table(table)
 
+    def overwrite_partitions(self, df: DataFrame, table: str) -> DataFrame:
+        """Replace only the partitions that ``df`` has rows for, in an existing table."""
+        rows = df.select(*self.table(table).columns)
+        before = self.spark.conf.get(OVERWRITE_CONF)
+        self.spark.conf.set(OVERWRITE_CONF, "dynamic")  # insertInto takes no option for it
+        try:
+            rows.write.mode("overwrite").insertInto(self.name(table))
+        finally:
+            self.spark.conf.set(OVERWRITE_CONF, before)
+        return self.table(table)
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Add rows to a table; existing files are never rewritten."""
         writer = df.write.mode("append").format("parquet").option("path", self.path(table))

@@ -20,9 +20,8 @@ from presswire.functions.timecols import parse_timestamp
 
 CONTENT_ROUTES = ("articles", "blogs", "reports")
 ROUTES = (*CONTENT_ROUTES, "info")
-_CORRUPT = "__corrupt"
-_ENVELOPE = StructType(schemas.MESSAGE_ENVELOPE.fields + [StructField(_CORRUPT, StringType(), True)])
 _ITEM_TEXT = StructType([
+    StructField("id", StringType(), True),
     StructField("title", StringType(), True),
     StructField("url", StringType(), True),
     StructField("image_url", StringType(), True),
@@ -52,20 +51,22 @@ def decode(messages: DataFrame) -> DataFrame:
     A payload is corrupt when it is not valid UTF-8 JSON, or lacks a text
     endpoint or an object ``data``; then endpoint and route are NULL.
     """
+    def kind(field: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(wrapped, f"$.message.{field}", "variant"))
+
     text = F.col("payload").cast("string")
     valid_utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    env = F.from_json(F.when(valid_utf8, text), _ENVELOPE, {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = (
-        valid_utf8
-        & env[_CORRUPT].isNull()
-        & env["endpoint"].isNotNull()
-        & F.coalesce(F.ltrim(env["data"]).startswith("{"), F.lit(False))
-    )
+    # The last field is read only if nothing but the message comes before it.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"message":'), F.when(valid_utf8, text), F.lit(',"whole":true}')))
+    ok = F.coalesce(
+        F.try_variant_get(wrapped, "$.whole", "boolean")
+        & (kind("endpoint") == "STRING") & kind("data").startswith("OBJECT"), F.lit(False))
+    env = F.from_json(F.when(ok, text), schemas.MESSAGE_ENVELOPE)
     return messages.select(
         "message_id", "publish_time",
-        F.when(ok, env["endpoint"]).alias("endpoint"),
-        F.when(ok, F.btrim(env["endpoint"], F.lit("/"))).alias("route"),
-        F.when(ok, env["data"]).alias("data"),
+        env["endpoint"].alias("endpoint"),
+        F.btrim(env["endpoint"], F.lit("/")).alias("route"),
+        env["data"].alias("data"),
         (~ok).alias("corrupt"),
         "payload",
     )
@@ -85,8 +86,8 @@ def item_fields(decoded: DataFrame) -> DataFrame:
     item = F.from_json("data", _ITEM_TEXT)
     return decoded.select(
         "*",
-        F.get_json_object("data", "$.id").alias("item_id"),
-        *[item[c].alias(c) for c in _ITEM_TEXT.fieldNames()],
+        item["id"].alias("item_id"),
+        *[item[c].alias(c) for c in _ITEM_TEXT.fieldNames() if c != "id"],
     )
 
 
@@ -95,46 +96,31 @@ def section_topic(summary: Column) -> Column:
     return R.classify(F.coalesce(summary, F.lit("")), R.SECTION_RULES, R.SECTION_DEFAULT)
 
 
-def enrich(items: DataFrame, gazetteer_map: DataFrame) -> DataFrame:
+def enrich(items: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add topic, name keywords and their entity types to content routes.
 
-    ``gazetteer_map`` is a one-row DataFrame holding ``gaz MAP<name, type>``
-    (see ``gazetteer_as_map``); the cross join broadcasts that single row,
-    so enrichment needs no shuffle and works on a stream.
+    ``gazetteer`` (name, entity_type) may be of any size: it is joined on the
+    names that the messages mention, and the types found are grouped by
+    message.  ``items`` is static, such as one micro-batch.
     """
     content = F.col("route").isin(*CONTENT_ROUTES)
     names = F.array_distinct(name_spans(F.coalesce(F.col("summary"), F.lit(""))))
-    typed = items.crossJoin(F.broadcast(gazetteer_map))
-    return typed.select(
-        *items.columns,
-        F.when(content, section_topic(F.col("summary"))).alias("topic"),
-        F.when(content, names).alias("keywords"),
-        F.when(content, F.transform(names, lambda k: F.coalesce(F.col("gaz")[k], F.lit("OTHER")))).alias("entities"),
-    )
-
-
-MAX_MAP_ENTRIES = 10_000
-
-
-def gazetteer_as_map(gazetteer: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
-    """The gazetteer folded into one map row, after checking its size.
-
-    Built with a Spark aggregate (nothing passes through the driver).  A
-    gazetteer above ``max_entries`` is refused; its lookups belong in a
-    shuffle join instead of a map on every row.
-    """
-    n = gazetteer.limit(max_entries + 1).count()
-    if n > max_entries:
-        raise ValueError(f"gazetteer has more than {max_entries} names; join it instead")
-    return gazetteer.agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "entity_type"))).alias("gaz")
+    named = items.select("*", F.when(content, section_topic(F.col("summary"))).alias("topic"),
+                         F.when(content, names).alias("keywords"))
+    types = gazetteer.filter("name IS NOT NULL").groupBy("name").agg(F.min("entity_type").alias("entity_type"))
+    found = (
+        named.select("message_id", F.explode("keywords").alias("name")).distinct().join(types, "name")
+        .groupBy("message_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "entity_type"))).alias("__types"))
     )
+    entities = F.transform("keywords", lambda k: F.coalesce(F.col("__types")[k], F.lit("OTHER")))
+    return named.join(found, "message_id", "left").select(
+        *items.columns, "topic", "keywords", entities.alias("entities"))
 
 
 def article_rows(enriched: DataFrame) -> DataFrame:
-    """The fixed eleven-column articles schema from enriched article messages."""
-    arts = enriched.filter(F.col("route") == "articles")
-    return arts.select(
+    """Enriched article messages in the fixed eleven-column articles schema."""
+    return enriched.select(
         F.col("item_id").alias("id"), "title", "url", "image_url", "news_site", "summary",
         parse_timestamp(F.col("published_at")).alias("published_at"),
         parse_timestamp(F.col("updated_at")).alias("updated_at"),
@@ -143,11 +129,13 @@ def article_rows(enriched: DataFrame) -> DataFrame:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotent batch write: a replayed batch id overwrites its own folder."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{root}/batch_id={batch_id}")
+    """Idempotent batch write: a replayed batch id overwrites its own folder.
+
+    Columns of ``partition_by`` name subfolders and stay in the files too,
+    since a folder name can't hold an empty text.
+    """
+    folders = {f"{c}_folder": F.col(c) for c in partition_by or []}
+    df.withColumns(folders).write.mode("overwrite").partitionBy(*folders).parquet(f"{root}/batch_id={batch_id}")
 
 
 def run_available(query_writer, checkpoint: str) -> None:
