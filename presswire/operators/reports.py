@@ -21,6 +21,18 @@ def _date(value: str | dt.date) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
+def in_days(fact: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
+    """Leave out the day folders outside ``first`` to ``last`` of a fact stored by day.
+
+    A fact without ``published_date`` comes back as it is; the caller's own
+    filter on ``published_at`` decides which rows count.
+    """
+    if "published_date" not in fact.columns:
+        return fact
+    inside = fact.filter(F.col("published_date") >= first)
+    return inside if last is None else inside.filter(F.col("published_date") <= last)
+
+
 def with_source(fact: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     """Fact rows with their source name; NULL or unknown ids drop on inner."""
     dim = sources.select("source_id", F.col("name").alias("source_name"))
@@ -54,7 +66,7 @@ def mention_counts(df: DataFrame, terms: Sequence[str], name: str, text: str = "
 def published_on(fact: DataFrame, as_of: str | dt.date) -> DataFrame:
     """One row: ``as_of`` and the number of fact rows published that UTC day."""
     day = _date(as_of)
-    n = fact.filter(utc_date(F.col("published_at")) == day).agg(
+    n = in_days(fact, day, day).filter(utc_date(F.col("published_at")) == day).agg(
         F.count(F.lit(1)).alias("article_count")
     )
     return n.select(day.alias("day"), "article_count")
@@ -64,7 +76,7 @@ def recent_topic_trends(fact: DataFrame, topics: DataFrame, as_of: str | dt.date
                         days: int = 7) -> DataFrame:
     """Rows per topic name and day for days >= as_of - days (no upper bound)."""
     since = F.date_sub(_date(as_of), days)
-    recent = fact.filter(F.col("published_at") >= since.cast("timestamp"))
+    recent = in_days(fact, since).filter(F.col("published_at") >= since.cast("timestamp"))
     return (
         with_topic(recent, topics)
         .groupBy(F.col("topic_name").alias("topic"), utc_date(F.col("published_at")).alias("day"))
@@ -77,7 +89,7 @@ def category_counts_in_period(fact: DataFrame, topics: DataFrame, start: str | d
                               end: str | dt.date) -> DataFrame:
     """Rows per topic category with start 00:00 <= published_at <= end 00:00."""
     lo, hi = _date(start).cast("timestamp"), _date(end).cast("timestamp")
-    inside = fact.filter(F.col("published_at").between(lo, hi))
+    inside = in_days(fact, _date(start), _date(end)).filter(F.col("published_at").between(lo, hi))
     return (
         with_topic(inside, topics)
         .groupBy("category")

@@ -103,9 +103,8 @@ def resolve_keys(new: DataFrame, sources: DataFrame, topics: DataFrame) -> DataF
     )
 
 
-def load_rows(items: DataFrame, fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
-    """Fact rows for unseen urls, keys resolved against the given dimensions."""
-    new = new_fact_rows(items, fact)
+def load_rows(new: DataFrame, fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
+    """Fact rows for ``new_fact_rows``, keys resolved against the given dimensions."""
     keyed = ids_above(new, fact, "article_id", [F.col("url")], "article_id")
     resolved = resolve_keys(keyed, sources, topics)
     return resolved.select(

@@ -12,7 +12,7 @@ from presswire.operators import warehouse as W
 from presswire.plans.common import table
 from presswire.session import new_run_dir, use_utc
 from presswire.sources import feeds
-from presswire.sources.tables import Warehouse
+from presswire.sources.tables import Warehouse, has_files
 
 STAR_TABLES = ("dim_source", "dim_topic", "fact_article")
 
@@ -90,7 +90,8 @@ def daily_load(spark: SparkSession, wh: Warehouse, items: DataFrame, run_dir: st
     """
     create_star_schema(wh)
     fact = wh.table("fact_article")
-    new_items = W.new_fact_rows(items, fact)
+    W.new_fact_rows(items, fact).write.parquet(f"{run_dir}/new_items")
+    new_items = spark.read.parquet(f"{run_dir}/new_items")
     sources = wh.table("dim_source")
     seen = new_items.select(F.lower("news_site").alias("name")).filter(F.col("name").isNotNull()).distinct()
     new_src = W.missing_names(seen, sources, "source_id")
@@ -102,7 +103,7 @@ def daily_load(spark: SparkSession, wh: Warehouse, items: DataFrame, run_dir: st
         ),
         "dim_source",
     )
-    rows = W.load_rows(items, fact, wh.table("dim_source"), wh.table("dim_topic"))
+    rows = W.load_rows(new_items, fact, wh.table("dim_source"), wh.table("dim_topic"))
     rows.select(*W.FACT_COLUMNS).write.mode("overwrite").parquet(f"{run_dir}/fact_batch")
     batch = spark.read.parquet(f"{run_dir}/fact_batch")
     wh.append(W.clustered(batch), "fact_article", ["published_date"])
@@ -127,9 +128,8 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "write_partitioned_fact")
     wh = Warehouse(spark, f"{run_dir}/warehouse")
     fact = table(spark, data_dir, "article_facts").select(*W.FACT_COLUMNS)
-    return wh.overwrite(W.clustered(fact), "fact_article", ["published_date"]).select(
-        *W.FACT_COLUMNS, "published_date"
-    )
+    create_star_schema(wh)
+    return wh.overwrite_partitions(W.clustered(fact), "fact_article").select(*W.FACT_COLUMNS, "published_date")
 
 
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -193,5 +193,7 @@ def check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "check_tables")
     wh = Warehouse(spark, f"{run_dir}/warehouse")
     for name in ("news_sources", "news_topics", "article_facts"):
-        wh.register(name, f"{data_dir.rstrip('/')}/{name}.parquet")
+        path = f"{data_dir.rstrip('/')}/{name}.parquet"
+        if has_files(spark, path):
+            wh.register(name, path)
     return table_report(spark, wh.database, ("news_sources", "news_topics", "article_facts"))

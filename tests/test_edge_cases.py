@@ -13,6 +13,7 @@ from presswire.functions.text import whitespace_terms, with_frequent_keywords
 from presswire.functions.timecols import parse_timestamp, parse_timestamp_seconds
 from presswire.operators import articles, reports, snapshots, textmining
 from presswire.operators import warehouse as W
+from presswire.plans import streams, warehouse
 from presswire.sources import feeds
 from presswire.streaming import messages as S
 
@@ -184,13 +185,71 @@ def test_info_and_malformed_messages(spark):
          ("m4", dt.datetime(2025, 1, 1), bytearray(b'{"endpoint": "/blogs", "data": {"title": "\xff"}}'))],
         "message_id string, publish_time timestamp, payload binary",
     )
-    gaz = S.gazetteer_as_map(spark.createDataFrame([("NASA Mars", "OTHER")], "name string, entity_type string"))
+    gaz = spark.createDataFrame([("NASA Mars", "ORGANIZATION")], "name string, entity_type string")
     dec = S.decode(msgs)
     assert {(r.message_id, r.route, r.corrupt) for r in dec.collect()} == {
         ("m1", "info", False), ("m2", None, True), ("m3", "articles", False), ("m4", None, True)}
     enr = {r.message_id: r for r in S.enrich(S.item_fields(dec.filter("not corrupt")), gaz).collect()}
     assert enr["m1"].topic is None and enr["m1"].keywords is None
-    assert (enr["m3"].topic, enr["m3"].keywords, enr["m3"].entities) == ("science", ["NASA Mars"], ["OTHER"])
+    assert (enr["m3"].topic, enr["m3"].keywords, enr["m3"].entities) == ("science", ["NASA Mars"], ["ORGANIZATION"])
+
+
+def test_only_whole_typed_json_messages_are_good(spark):
+    # Made-up payloads for the test; all but the first and last are deliberately malformed.
+    payloads = [
+        '{"endpoint": "/articles", "data": {"id": 1}}',
+        '{"endpoint": 5, "data": {"id": 1}}',
+        '{"endpoint": "/articles", "data": "{\\"id\\": 1}"}',
+        '{"endpoint": "/articles", "data": {"id": 1}} and more',
+        '{"endpoint": "/articles", "data": {"id": 1}}}',
+        "{'endpoint': '/articles', 'data': {'id': 1}}",
+        '{"endpoint": "/articles"}', '{"endpoint": null, "data": {}}', "[]", "",
+        ' {"endpoint": "/", "data": {}} ',
+    ]
+    rows = spark.createDataFrame([(str(i), bytearray(p.encode())) for i, p in enumerate(payloads)] + [("none", None)],
+                                 "message_id string, payload binary").withColumn("publish_time", F.current_timestamp())
+    got = {r.message_id: (r.endpoint, r.route) for r in S.decode(rows).filter("not corrupt").collect()}
+    assert got == {"0": ("/articles", "articles"), "10": ("/", "")}
+
+
+def test_large_gazetteer_and_bare_endpoint_are_routed(spark, tmp_path):
+    # Made-up messages for the test.
+    payloads = ['{"endpoint": "/blogs", "data": {"id": 7, "summary": "Name19999 met Nobody and Name3"}}',
+                '{"endpoint": "/", "data": {}}']
+    spark.createDataFrame([(str(i), dt.datetime(2025, 1, 1), bytearray(p.encode())) for i, p in enumerate(payloads)],
+                          "message_id string, publish_time timestamp, payload binary"
+                          ).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    spark.range(20_000).selectExpr("concat('Name', id) name", "'PERSON' entity_type").write.parquet(
+        f"{tmp_path}/entity_gazetteer.parquet")
+    got = {r.message_id: (r.route, r.item_id, r.keywords, r.entities)
+           for r in streams.route_messages(spark, str(tmp_path)).collect()}
+    assert got == {"0": ("blogs", "7", ["Name19999", "Nobody", "Name3"], ["PERSON", "OTHER", "PERSON"]),
+                   "1": ("", None, None, None)}
+
+
+def test_mistyped_item_field_keeps_the_page(spark):
+    # A made-up page whose flag is deliberately text.
+    body = '{"next": null, "results": [{"id": 1, "title": "t", "featured": "yes"}, {"id": "x"}]}'
+    pages = spark.createDataFrame([(1, "blogs", 1, "p1", 200, body, dt.datetime(2025, 1, 1))],
+                                  "run_id long, feed string, page int, url string, status int, body string, "
+                                  "fetched_at timestamp")
+    good, stops = feeds.page_chains(pages)
+    assert [(r.id, r.title) for r in feeds.page_items(good).collect()] == [(1, "t")]
+    assert _one(stops) == [(1, "blogs", 2, "missing page")]
+
+
+def test_staged_csv_keeps_backslashes(spark, tmp_path):
+    values = {(v,) for v in ("\\N", "\\\\N", "\\", "a\\", "", None, 'q"\\"', "x\n\\N")}
+    rows = spark.createDataFrame(list(values), "v string")
+    feeds.write_staged(rows, f"{tmp_path}/csv", "csv")
+    assert {tuple(r) for r in feeds.read_staged(spark, f"{tmp_path}/csv", "csv", rows.schema).collect()} == values
+
+
+def test_missing_table_is_reported(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/article_facts.parquet")
+    got = {r.table_name: (r.present, r.row_count, r.ok) for r in warehouse.check_tables(spark, str(tmp_path)).collect()}
+    assert got == {"article_facts": (True, 2, True), "news_sources": (False, None, False),
+                   "news_topics": (False, None, False)}
 
 
 def test_restore_picks_one_snapshot(spark, tmp_path):

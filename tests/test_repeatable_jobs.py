@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from presswire.operators import reports
 from presswire.plans import streams, warehouse
 from presswire.session import new_run_dir
 from presswire.sources.tables import Warehouse
@@ -32,6 +33,30 @@ def test_day_filter_prunes_partitions(spark, sf0001):
     assert "PartitionFilters: [isnotnull(published_date" in plan
 
 
+def test_writing_one_day_leaves_the_others(spark, sf0001):
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'test_one_day')}/warehouse")
+    warehouse.seed_warehouse(spark, sf0001, wh)
+    before = wh.table("fact_article")
+    total = before.count()
+    busiest = before.groupBy("published_date").count().orderBy(F.desc("count")).first()
+    rows = before.filter(F.col("published_date") == busiest["published_date"]).limit(1).collect()
+    after = wh.overwrite_partitions(spark.createDataFrame(rows, before.schema), "fact_article")
+    assert total > busiest["count"] > 1
+    assert after.count() == total - busiest["count"] + 1
+
+
+def test_date_reports_read_only_their_days(spark, sf0001):
+    fact = warehouse.write_partitioned_fact(spark, sf0001)
+    topics = spark.read.parquet(f"{sf0001}/news_topics.parquet")
+    plain = fact.drop("published_date")
+    for report in (lambda f: reports.published_on(f, "2025-01-15"),
+                   lambda f: reports.recent_topic_trends(f, topics, "2025-01-15"),
+                   lambda f: reports.category_counts_in_period(f, topics, "2025-01-01", "2025-01-15")):
+        plan = report(fact)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(published_date" in plan
+        assert report(fact).collect() == report(plain).collect()
+
+
 def _split_messages(spark, src):
     msgs = spark.read.parquet(f"{src}/feed_messages.parquet").withColumn("__n", F.monotonically_increasing_id())
     cut = msgs.approxQuantile("__n", [0.5], 0.0)[0]
