@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.llm.inputs import corpus_table, with_text_results
+from presswire.llm.inputs import corpus_table, staged, with_text_results
 from presswire.llm.language import held_out
 from presswire.llm.textbytes import running_hash, slices, span_hashes, word_spans
 
@@ -148,15 +148,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     A bounded sample for the driver: texts over ``SAMPLE_BYTES`` take no part
     in training (they are scored whole like all others).
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(
         F.octet_length("text") <= SAMPLE_BYTES)
-    chosen = (known.filter("label IN (0, 1)").dropDuplicates(["id"])
-              .join(short.select("id").distinct(), "id", "left_semi")
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label))
+    usable = staged(known.filter("label IN (0, 1)").dropDuplicates(["id"])
+                    .join(short.select("id").distinct(), "id", "left_semi"), "labelled-ids")
+    clean, toxic = (usable.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
+                    for label in (0, 1))
+    chosen = clean.union(toxic)
     return short.join(F.broadcast(chosen.select("id", "label")), "id").orderBy("id").select("text", "label").toArrow()
 
 
