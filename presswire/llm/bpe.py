@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -63,6 +64,7 @@ class Encoder:
             self.parts.setdefault(joined, (rank, *pair))
         self.bytes = {i: token for token, i in self.ids.items()} | {
             i: content.encode() for content, i in self.special.items()}
+        self.sizes = {i: len(token) for i, token in self.bytes.items()}
         ends = defaultdict(set)
         for token in self.ids:
             ends[token[-3:]].add(len(token))
@@ -99,17 +101,22 @@ class Encoder:
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each distinct word with its tokens, in sorted order."""
-        ids, lengths, apart, roots = self.ids, self.lengths, self.apart, self.roots
+        lengths, apart, roots, sizes = self.lengths, self.apart, self.roots, self.sizes
+        find = self.ids.get
         last: list[int | None] = [None]
         previous = b""
         for word in sorted(words):
-            shared = len(os.path.commonprefix((previous, word)))
+            shared = 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             if shared < ROOT_BYTES <= len(word) and (path := roots.get(word[:ROOT_BYTES])):
                 last, shared = path[:], ROOT_BYTES
             for end in range(shared + 1, len(word) + 1):
                 for length in lengths.get(word[max(end - 3, 0):end], (2, 1)):
-                    if length <= end and (token := ids.get(word[end - length:end])) is not None and apart(
+                    if length <= end and (token := find(word[end - length:end])) is not None and apart(
                             last[end - length], token):
                         last.append(token)
                         break
@@ -119,8 +126,9 @@ class Encoder:
                     roots[word[:end]] = last[:]
             tokens, end = [], len(word)
             while end:
-                tokens.append(last[end])
-                end -= len(self.bytes[last[end]])
+                token = last[end]
+                tokens.append(token)
+                end -= sizes[token]
             yield word, tokens[::-1]
             previous = word
 
@@ -133,7 +141,7 @@ class Encoder:
             self.known.clear()
         known = self.known
         for word, tokens in self.encode_words(w.encode() for w in distinct if w not in known):
-            known[word.decode()] = np.array(tokens, "<u4").tobytes()
+            known[word.decode()] = struct.pack(f"<{len(tokens)}I", *tokens)
         for pieces in split:
             yield b"".join(self.special[words].to_bytes(4, "little") if isinstance(words, str)
                            else b"".join(map(known.__getitem__, words)) for words in pieces)
