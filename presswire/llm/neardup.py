@@ -11,7 +11,8 @@ their full sets, which alone decides the links.
 A comparison stops at documents that are known to be connected, so a group of
 copies costs about one comparison per copy, not one per pair.  Nodes and
 groups above a bound are dealt into parts.  All parts of a node share a few
-dozen members, through which they stay connected.
+dozen members, through which most stay connected.  Members that this leaves
+apart are then compared with all others of their node, part by part.
 """
 
 from __future__ import annotations
@@ -108,23 +109,52 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, set_a long, set_b long, paths array<long>, sketch binary")
 
 
-def dealt(rows: DataFrame, weight: str, limit: int) -> DataFrame:
+def dealt(rows: DataFrame, large: DataFrame, limit: int) -> DataFrame:
     """Rows (id, key, ...) grouped by (key, part), no part much over ``limit``.
 
-    Only keys above the limit are split.  Some ``SHARED_MEMBERS`` rows of such
-    a key go to each of its parts.
+    Only the keys of ``large`` (key, total, members) are split.  Some
+    ``SHARED_MEMBERS`` rows of such a key go to each of its parts.
     """
-    large = rows.groupBy("key").agg(F.sum(F.expr(weight)).alias("total"), F.count(F.lit(1)).alias("members")).filter(
-        F.col("total") > limit)
     parts = F.coalesce(F.ceil(F.col("total") / limit), F.lit(1)).cast("int")
     shared = F.pmod(F.xxhash64("id"), F.coalesce("members", F.lit(1))) < F.when(F.col("total").isNotNull(), SHARED_MEMBERS).otherwise(0)
     part = F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id", "key"), parts).cast("int")))
-    return (rows.join(bounded_broadcast(staged(large, "large-groups")), "key", "left")
+    return (rows.join(bounded_broadcast(large), "key", "left")
             .withColumn("part", F.explode(part)).drop("total", "members")
             .repartition("key", "part").sortWithinPartitions("key", "part", "id"))
 
 
+def dealt_apart(rows: DataFrame, large: DataFrame, links: DataFrame, weight: str, limit: int) -> DataFrame:
+    """Rows of the ``large`` keys such that any two not yet connected share a part.
+
+    Of each key the heaviest component is the trunk.  The members outside it
+    are dealt into some slices, all members into others, and each pair of
+    slices is a part.  A key that ``links`` (a, b) connect whole has no parts.
+    Members with many links go to every part and come first there, since they
+    may connect the others at once.
+    """
+    known = connected_components(links).withColumnRenamed("component", "known")
+    degrees = links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
+    members = (rows.join(bounded_broadcast(large.select("key", "members")), "key").join(known, "id", "left")
+               .withColumn("known", F.coalesce("known", "id")))
+    weights = members.groupBy("key", "known").agg(F.sum(F.expr(weight)).alias("heavy"))
+    split = weights.groupBy("key").agg(F.sum("heavy").alias("total"), F.max(F.struct("heavy", "known")).alias("trunk")).filter(
+        F.col("total") > F.col("trunk.heavy"))
+    across = F.ceil(2 * F.col("total") / limit).cast("int")
+    down = F.ceil(2 * (F.col("total") - F.col("trunk.heavy")) / limit).cast("int")
+    column, row = F.pmod(F.xxhash64("id", "key"), across).cast("int"), F.pmod(F.xxhash64("key", "id"), down).cast("int")
+    in_column = F.transform(F.sequence(F.lit(0), down - 1), lambda i: i * across + column)
+    in_row = F.transform(F.sequence(F.lit(0), across - 1), lambda i: row * across + i)
+    central = F.coalesce(F.col("degree") * SHARED_MEMBERS >= F.col("members"), F.lit(False))
+    part = (F.when(central, F.sequence(F.lit(0), across * down - 1))
+            .when(F.col("known") == F.col("trunk.known"), in_column)
+            .otherwise(F.array_union(in_column, in_row)))
+    return (members.join(bounded_broadcast(staged(split, "split-groups")), "key").join(degrees, "id", "left")
+            .withColumn("part", F.explode(part)).withColumn("later", ~central)
+            .select(*rows.columns, "known", "part", "later")
+            .repartition("key", "part").sortWithinPartitions("key", "part", "later", "id"))
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables of the rows of one (key, part) each, where there is more than one."""
     held: list[pa.RecordBatch] = []
@@ -163,13 +193,41 @@ def _link_groups(groups: DataFrame, compare: Callable[[pa.Table], Callable]) ->
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             ids = group["id"].to_numpy()
-            found = np.array(list(spanning_links(len(ids), compare(group))), np.int64).reshape(-1, 2)
+            near = compare(group)
+            if "known" in group.column_names:
+                near = _beyond_known(group["known"].to_numpy(), near)
+            found = np.array(list(spanning_links(len(ids), near)), np.int64).reshape(-1, 2)
             if len(found):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], ["a", "b"])
 
     return groups.mapInArrow(link, "a long, b long")
 
 
+def _beyond_known(known: np.ndarray, near: Callable) -> Callable:
+    """``near`` for items of which those with equal ``known`` are connected already."""
+    def linked(item: int, others: np.ndarray) -> np.ndarray:
+        found = known[others] == known[item]
+        apart = np.flatnonzero(~found)
+        if len(apart):
+            found[apart] = near(item, others[apart])
+        return found
+
+    return linked
+
+
+def all_links(rows: DataFrame, weight: str, limit: int, compare: Callable[[pa.Table], Callable]) -> DataFrame:
+    """(a, b): links that connect whatever ``compare`` links within a key of ``rows`` (id, key, ...).
+
+    ``weight`` is a row's share of ``limit``, up to which a key is compared in one task.
+    """
+    large = staged(rows.groupBy("key").agg(F.sum(F.expr(weight)).alias("total"), F.count(F.lit(1)).alias("members"))
+                   .filter(F.col("total") > limit), "large-groups")
+    links = staged(_link_groups(dealt(rows, large, limit), compare), "group-links")
+    if large.isEmpty():
+        return links
+    return links.union(_link_groups(dealt_apart(rows, large, links, weight, limit), compare))
+
+
 def _by_sketch(group: pa.Table) -> Callable:
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
     return lambda item, others: (sketches[others] == sketches[item]).mean(axis=1) >= LIKELY
@@ -212,11 +270,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     first = full.groupBy("set_a", "set_b").agg(F.min_by(F.struct("id", "paths", "sketch"), "id").alias("one")).select("one.*")
     first = staged(first, "distinct-sets")
 
-    nodes = dealt(first.select("id", F.explode("paths").alias("key"), "sketch"), "1", NODE_ROWS)
-    groups = connected_components(_link_groups(nodes, _by_sketch))
+    nodes = first.select("id", F.explode("paths").alias("key"), "sketch")
+    groups = connected_components(all_links(nodes, "1", NODE_ROWS, _by_sketch))
     members = groups.select("id", F.col("component").alias("key")).join(texts, "id")
-    links = _link_groups(dealt(members, "octet_length(text)", GROUP_BYTES), _by_full_sets(percent))
-    linked = connected_components(links)
+    linked = connected_components(all_links(members, "octet_length(text)", GROUP_BYTES, _by_full_sets(percent)))
 
     equal = full.groupBy("set_a", "set_b").agg(F.min("id").alias("same"))
     found = (sets.join(equal, ["set_a", "set_b"], "left")

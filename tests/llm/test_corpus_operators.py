@@ -57,6 +57,30 @@ def test_near_duplicates(docs, texts):
     assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
+def test_near_duplicates_in_groups_above_the_bounds(spark, monkeypatch):
+    """Made-up copies that are linked with the original only, and pairs linked only with each other."""
+    rng = np.random.default_rng(5)
+    original = [f"o{i}" for i in range(400)]
+    texts = []
+    for copy in range(120):
+        words = original.copy()
+        for at in rng.choice(80, 6, replace=False) * 5:
+            words[at] = f"c{copy}x{at}"
+        texts.append(" ".join(words))
+    texts.insert(70, " ".join(original))
+    for pair in range(60):
+        words = original.copy()
+        for at in rng.choice(80, 14, replace=False) * 5:
+            words[at] = f"p{pair}x{at}"
+        texts += [" ".join(words), " ".join([*words, "more"])]
+    monkeypatch.setattr(neardup, "NODE_ROWS", 40)
+    monkeypatch.setattr(neardup, "GROUP_BYTES", 60_000)
+    monkeypatch.setattr(neardup, "SHARED_MEMBERS", 2)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(table).collect()}
+    assert got == {i: 0 if i <= 120 else i - (i - 121) % 2 for i in range(len(texts))}
+
+
 def test_contamination(spark, docs, texts):
     items = [("a", texts[-1]), ("a", texts[-1]), ("b", "w1 nowhere w2"), ("c", None), ("d", "aa aa")]
     found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"))
