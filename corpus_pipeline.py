@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    """One document, that of the smallest id, of each group that shares 80 percent of its shingles."""
+    kept = near_duplicates(docs, percent=80).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

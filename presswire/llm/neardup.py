@@ -17,6 +17,7 @@ apart are then compared with all others of their node, part by part.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,22 +31,36 @@ from presswire.llm.textbytes import mix, running_hash, slices, span_hashes, word
 from presswire.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
-#: Trees and levels: a pair of similarity 0.85 shares no node with a chance of 1e-5.
-TREES, LEVELS = 12, 3
+LEVELS = 3
 SKETCH = 128
-#: Share of equal sketch entries from which a pair is looked at more closely.
-LIKELY = 0.7
+#: Chance that a pair just similar enough shares no node in any tree.
+MISSED = 1.2e-5
+#: Standard deviations by which a sketch may understate a pair's similarity.
+DEVIATIONS = 4.75
 NODE_ROWS = 4096
 GROUP_BYTES = 16 << 20
 SHARED_MEMBERS = 32
 
-_FACTORS = (mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
+def tree_count(percent: int) -> int:
+    """Trees needed for pairs that share ``percent`` of their union."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    together = (percent / 100) ** LEVELS
+    return math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1
+
+
+def likely_share(percent: int) -> float:
+    """Share of equal sketch entries from which a pair is looked at more closely."""
+    share = percent / 100
+    return share - DEVIATIONS * math.sqrt(share * (1 - share) / SKETCH)
+
+
 def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each document, sorted, and where each set begins.
 
@@ -71,34 +86,37 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.
     return (shingles << bits) >> np.uint64(16), np.append(begins, len(shingles))
 
 
-def describe_sets(docs: DataFrame) -> DataFrame:
+def describe_sets(docs: DataFrame, trees: int) -> DataFrame:
     """(id, n, set_a, set_b, paths, sketch) of every document (id, text).
 
     ``set_a`` and ``set_b`` are equal for equal sets.  ``paths`` has the node
     that the document reaches in each tree.  Empty sets have neither paths
     nor a sketch.
     """
+    functions = max(SKETCH, trees * LEVELS)
+    factors = (mix(np.arange(1, functions + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in slices(batch.column(1)):
                 shingles, begins = shingle_sets(offsets, data)
                 n = np.diff(begins)
                 full = np.flatnonzero(n)
-                least = np.zeros((len(full), SKETCH), np.uint32)
+                least = np.zeros((len(full), functions), np.uint32)
                 sums = np.zeros((2, len(n)), np.uint64)
                 if len(full):
                     mixed = mix(shingles)
                     short = (mixed >> np.uint64(32)).astype(np.uint32)
-                    for i, factor in enumerate(_FACTORS):
+                    for i, factor in enumerate(factors):
                         least[:, i] = np.minimum.reduceat(short * factor, begins[full])
                     sums[0, full] = np.add.reduceat(mixed, begins[full])
                     sums[1, full] = np.add.reduceat(mix(mixed + np.uint64(1)), begins[full])
-                paths = np.zeros((len(full), TREES), np.uint64)
+                paths = np.zeros((len(full), trees), np.uint64)
                 for level in range(LEVELS):
-                    paths = mix(paths + least[:, level * TREES:(level + 1) * TREES] + np.uint64(1))
-                paths += np.arange(TREES, dtype=np.uint64)
+                    paths = mix(paths + least[:, level * trees:(level + 1) * trees] + np.uint64(1))
+                paths += np.arange(trees, dtype=np.uint64)
                 at = np.cumsum(n > 0) - 1
-                sketches = mix(least.astype(np.uint64)).astype(np.uint8)
+                sketches = mix(least[:, :SKETCH].astype(np.uint64)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(n)), pa.array(n, pa.int64()),
                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
@@ -228,9 +246,12 @@ def all_links(rows: DataFrame, weight: str, limit: int, compare: Callable[[pa.Ta
     return links.union(_link_groups(dealt_apart(rows, large, links, weight, limit), compare))
 
 
-def _by_sketch(group: pa.Table) -> Callable:
-    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-    return lambda item, others: (sketches[others] == sketches[item]).mean(axis=1) >= LIKELY
+def _by_sketch(likely: float) -> Callable[[pa.Table], Callable]:
+    def compare(group: pa.Table) -> Callable:
+        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        return lambda item, others: (sketches[others] == sketches[item]).mean(axis=1) >= likely
+
+    return compare
 
 
 def _by_full_sets(percent: int) -> Callable[[pa.Table], Callable]:
@@ -265,13 +286,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     Ids must be unique whole numbers.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = staged(describe_sets(texts), "shingle-sets")
+    sets = staged(describe_sets(texts, tree_count(percent)), "shingle-sets")
     full = sets.filter("n > 0")
     first = full.groupBy("set_a", "set_b").agg(F.min_by(F.struct("id", "paths", "sketch"), "id").alias("one")).select("one.*")
     first = staged(first, "distinct-sets")
 
     nodes = first.select("id", F.explode("paths").alias("key"), "sketch")
-    groups = connected_components(all_links(nodes, "1", NODE_ROWS, _by_sketch))
+    groups = connected_components(all_links(nodes, "1", NODE_ROWS, _by_sketch(likely_share(percent))))
     members = groups.select("id", F.col("component").alias("key")).join(texts, "id")
     linked = connected_components(all_links(members, "octet_length(text)", GROUP_BYTES, _by_full_sets(percent)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from presswire.llm import contamination, neardup, neighbours, passages, sharding
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -81,6 +82,20 @@ def test_near_duplicates_in_groups_above_the_bounds(spark, monkeypatch):
     assert got == {i: 0 if i <= 120 else i - (i - 121) % 2 for i in range(len(texts))}
 
 
+def test_pipeline_drops_documents_of_similarity_above_80_percent(spark):
+    """Made-up texts: the second shares 82 percent of its shingles with the first, the third 67."""
+    words = [f"w{i}" for i in range(104)]
+    second, third = words.copy(), words.copy()
+    for at in (10, 30):
+        second[at] = "changed"
+    for at in (10, 30, 50, 70):
+        third[at] = "other"
+    table = spark.createDataFrame(list(enumerate(map(" ".join, (words, second, third)))), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()} == {0, 2}
+    assert neardup.tree_count(80) > neardup.tree_count(85) == 12
+    assert neardup.likely_share(80) < neardup.likely_share(85) == pytest.approx(0.7, abs=1e-3)
+
+
 def test_contamination(spark, docs, texts):
     items = [("a", texts[-1]), ("a", texts[-1]), ("b", "w1 nowhere w2"), ("c", None), ("d", "aa aa")]
     found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"))
