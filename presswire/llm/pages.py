@@ -5,8 +5,10 @@ Blocks of one kind share a path: all paragraphs of an article, all links of a
 menu.  Per path the text length and the punctuation are summed.  Each path's
 score is smoothed with those of the paths beside it, so a short heading
 profits from the paragraphs it belongs to.  Both ratios are fused, and paths
-that reach a share of the best score are content.  Parts that HTML itself or
-their class names mark as page furniture take no part.
+that reach a share of the best score are content.  So is everything else in
+the article, or in the element that holds the best path's text, however short.
+
+Parts that their tags or class names mark as page furniture take no part.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that never hold article text.
-FURNITURE = frozenset("head nav footer aside form script style noscript template iframe object svg canvas button "
-                      "select textarea dialog menu video audio map".split())
+SILENT = frozenset("head script style noscript template iframe object svg canvas button select textarea video audio "
+                   "map".split())
+#: Elements that rarely do.
+FURNITURE = frozenset("nav footer aside form dialog menu".split())
 #: Words in a class, id or role that mark page furniture.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent "
                   "notice notices gdpr popup modal overlay newsletter subscribe signup nav navbar navigation menu "
@@ -42,29 +47,42 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
 THRESHOLD = 0.1
 #: How much of its neighbours' score a path gets.
 SMOOTHING = 0.5
+#: Share of the best path's text that the content element holds.
+GATHERED = 0.9
+
+
+class _Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    #: Numbers of the elements around the text, from the root.
+    inside: tuple[int, ...]
+    #: Characters outside links.
+    plain: int
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks as (path, text), without furniture."""
+    """Collects text blocks and the numbers of the elements marked as furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
         self.parts: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.skipping = 0
+        self.blocks: list[_Block] = []
+        self.marked: set[int] = set()
+        self.skipping = self.linked = self.elements = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
-        self.parts = []
+            self.blocks.append(_Block(tuple(tag for tag, _, _ in self.open if tag not in INLINE), text,
+                                      tuple(number for _, _, number in self.open), max(len(text) - self.linked, 0)))
+        self.parts, self.linked = [], 0
 
     def pop(self, n: int) -> None:
         """Close open elements down to the first ``n``."""
-        if any(tag not in INLINE for tag, _ in self.open[n:]):
+        if any(tag not in INLINE for tag, _, _ in self.open[n:]):
             self.end_block()
-        self.skipping -= sum(skipped for _, skipped in self.open[n:])
+        self.skipping -= sum(skipped for _, skipped, _ in self.open[n:])
         del self.open[n:]
 
     def handle_starttag(self, tag, attrs):
@@ -83,14 +101,16 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[at][0] in outer:
                     break
-        in_article = any(t in ARTICLE for t, _ in self.open)
+        in_article = any(t in ARTICLE for t, _, _ in self.open)
         words = {w for name, value in attrs if name in ("class", "id", "role") and value
                  for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())}
-        skipped = tag not in ("html", "body", *ARTICLE) and (
-            tag in FURNITURE or tag == "header" and not in_article or bool(words & MARKS)
-            or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs))
-        self.open.append((tag, skipped))
-        self.skipping += skipped
+        self.elements += 1
+        if tag not in ("html", "body", *ARTICLE) and (
+                tag in FURNITURE or tag == "header" and not in_article or words & MARKS
+                or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)):
+            self.marked.add(self.elements)
+        self.open.append((tag, tag in SILENT, self.elements))
+        self.skipping += tag in SILENT
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -106,6 +126,18 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.skipping:
             self.parts.append(data)
+            if any(tag == "a" for tag, _, _ in self.open):
+                self.linked += len(data)
+
+
+def _content_element(blocks: list[_Block], best: tuple[str, ...]) -> int:
+    """The innermost element with nearly all text of path ``best``; 0 if there is none."""
+    size: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        if block.path == best:
+            for number in block.inside:
+                size[number] += len(block.text)
+    return max((number for number in size if size[number] >= GATHERED * max(size.values())), default=0)
 
 
 def main_text(html: str) -> str:
@@ -114,12 +146,13 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
-    inside = [b for b in blocks if any(tag in ARTICLE for tag in b[0])]
-    blocks = inside or blocks
+    blocks = [b for b in parser.blocks if parser.marked.isdisjoint(b.inside)]
+    articles = [b for b in blocks if not ARTICLE.isdisjoint(b.path)]
+    if articles:
+        blocks = articles
     length: dict[tuple[str, ...], int] = defaultdict(int)
     marks: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text in blocks:
+    for path, text, _, _ in blocks:
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
     if not length:
@@ -132,7 +165,14 @@ def main_text(html: str) -> str:
             around[path[:depth]] = max(around[path[:depth]], value)
     smooth = {path: value + SMOOTHING * around[path[:-1] or path] for path, value in score.items()}
     bar = THRESHOLD * max(smooth.values())
-    return "\n".join(text for path, text in blocks if smooth[path] >= bar)
+    content = _content_element(blocks, max(smooth, key=smooth.get))
+
+    def belongs(block: _Block) -> bool:
+        if blocks is articles and "article" in block.path:
+            return True
+        return content in block.inside and (blocks is articles or 2 * block.plain >= len(block.text))
+
+    return "\n".join(b.text for b in blocks if smooth[b.path] >= bar or belongs(b))
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:

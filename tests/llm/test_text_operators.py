@@ -87,3 +87,14 @@ def test_page_text_leaves_out_furniture():
       <div id="comments"><p>Nice post, thank you.</p></div><footer>Contact</footer></body></html>"""
     assert pages.main_text(page) == "Title & more\nFirst bold line, with words.\nIs."
     assert pages.main_text("") == "" == pages.main_text("<p></p>")
+
+
+LONG = "<p>" + "</p><p>".join(["A sentence, with some words, of the main text. " * 5] * 40) + "</p>"
+
+
+def test_page_text_keeps_short_parts_of_long_articles():
+    parts = "<ul><li>One item</li></ul><blockquote><p>A quote</p></blockquote><table><tr><td>A cell</td></tr></table>"
+    menu = "<div><ul><li><a href='/'>Start</a></li></ul></div>"
+    for page in (f"{menu}<article>{LONG}{parts}</article>", f"{menu}<div class='text'>{LONG}{parts}</div>"):
+        lines = pages.main_text(f"<html><body>{page}</body></html>").split("\n")
+        assert len(lines) == 43 and lines[-3:] == ["One item", "A quote", "A cell"]
