@@ -8,7 +8,8 @@ profits from the paragraphs it belongs to.  Both ratios are fused, and paths
 that reach a share of the best score are content.  So is everything else in
 the article, or in the element that holds the best path's text, however short.
 
-Parts that their tags or class names mark as page furniture take no part.
+Parts that their tags or class names mark as page furniture take no part,
+unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "breadcrumb breadcrumbs sidebar aside widget footer header masthead comment comments reply replies "
                   "respond disqus share sharing social related recommended recommendations search login pagination "
                   "pager tags hidden complementary contentinfo toolbar".split())
+#: Marks and elements that may also stand around a whole article.
+WRAPPERS = frozenset("form sidebar header widget hidden overlay modal notice notices".split())
+#: Marks that mean an article's own header beside one of the words after them.
+HEADERS, OWN = frozenset(("header", "masthead")), frozenset("article content entry page post story title".split())
+#: First words of class names that tell what else the page has, as in "has-sidebar".
+LAYOUT = frozenset(("has", "no", "with", "without"))
 ARTICLE = frozenset(("article", "main"))
 #: Open elements that a new one closes, and where the search for them ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -68,7 +75,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []
         self.parts: list[str] = []
         self.blocks: list[_Block] = []
-        self.marked: set[int] = set()
+        self.marked: dict[int, bool] = {}  # whether the mark may stand around an article
         self.skipping = self.linked = self.elements = 0
 
     def end_block(self) -> None:
@@ -102,13 +109,18 @@ class _Blocks(HTMLParser):
                 if self.open[at][0] in outer:
                     break
         in_article = any(t in ARTICLE for t, _, _ in self.open)
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())}
+        names = [re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+                 for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
+        words = {word for name in names if name[0] not in LAYOUT for word in name}
+        marks = words & MARKS
+        own_header = in_article or bool(words & OWN)
+        if own_header:
+            marks -= HEADERS
         self.elements += 1
         if tag not in ("html", "body", *ARTICLE) and (
-                tag in FURNITURE or tag == "header" and not in_article or words & MARKS
+                tag in FURNITURE or tag == "header" and not own_header or marks
                 or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)):
-            self.marked.add(self.elements)
+            self.marked[self.elements] = tag not in FURNITURE - WRAPPERS and tag != "header" and marks <= WRAPPERS
         self.open.append((tag, tag in SILENT, self.elements))
         self.skipping += tag in SILENT
 
@@ -130,6 +142,27 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+def _without_furniture(blocks: list[_Block], marked: dict[int, bool]) -> list[_Block]:
+    """Blocks outside marked elements, and in those that hold most of the page's text.
+
+    Comments or a footer may be longer than the article.  So they and their
+    like count only if no article and hardly any other text is there.
+    """
+    size: dict[int, int] = defaultdict(int)
+    unmarked, article = 0, False
+    for block in blocks:
+        around = [number for number in block.inside if number in marked]
+        if not around:
+            unmarked += block.plain
+            article |= not ARTICLE.isdisjoint(block.path)
+        for number in around:
+            size[number] += block.plain
+    total = sum(block.plain for block in blocks)
+    furniture = {number for number, wrapper in marked.items()
+                 if 2 * size[number] <= total or not wrapper and (article or 4 * unmarked >= size[number])}
+    return [block for block in blocks if furniture.isdisjoint(block.inside)]
+
+
 def _content_element(blocks: list[_Block], best: tuple[str, ...]) -> int:
     """The innermost element with nearly all text of path ``best``; 0 if there is none."""
     size: dict[int, int] = defaultdict(int)
@@ -146,9 +179,9 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = [b for b in parser.blocks if parser.marked.isdisjoint(b.inside)]
+    blocks = _without_furniture(parser.blocks, parser.marked)
     articles = [b for b in blocks if not ARTICLE.isdisjoint(b.path)]
-    if articles:
+    if 2 * sum(b.plain for b in articles) >= sum(b.plain for b in blocks) and articles:
         blocks = articles
     length: dict[tuple[str, ...], int] = defaultdict(int)
     marks: dict[tuple[str, ...], int] = defaultdict(int)

@@ -98,3 +98,15 @@ def test_page_text_keeps_short_parts_of_long_articles():
     for page in (f"{menu}<article>{LONG}{parts}</article>", f"{menu}<div class='text'>{LONG}{parts}</div>"):
         lines = pages.main_text(f"<html><body>{page}</body></html>").split("\n")
         assert len(lines) == 43 and lines[-3:] == ["One item", "A quote", "A cell"]
+
+
+def test_page_text_keeps_marked_parts_with_most_of_the_text():
+    for name in ("content has-sidebar", "sidebar-layout", "comments-open"):
+        page = f"<body><nav>Menu</nav><div class='{name}'>{LONG}<div class='sidebar'>Aside</div></div></body>"
+        assert len(pages.main_text(page).split("\n")) == 40
+    titled = f"<body><div class='article-header'><h1>Title</h1></div><div>{LONG}</div></body>"
+    assert pages.main_text(titled).startswith("Title\n")
+    teaser = f"<body><div>{LONG}</div><article><p>Read this too.</p></article></body>"
+    assert pages.main_text(teaser).count("main text") == 200
+    discussed = f"<body><article><p>Short, but the article.</p></article><div id='comments'>{LONG}</div></body>"
+    assert "Short, but the article." in pages.main_text(discussed)
