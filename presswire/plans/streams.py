@@ -142,32 +142,24 @@ LIVE = ["window_start", "window_end", "topic", "message_count"]
 
 
 def live_counts_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Per UTC arrival day and section topic, emit each window's count once.
+    """Keep the count per UTC arrival day and section topic current.
 
-    Append mode writes a window to the file sink when the watermark passes
-    its end, so no emitted count changes later; the sink's commit log makes
-    each emission exactly-once across restarts.  State for a day is
-    dropped once emitted.
+    A message may come however late, so no day is ever closed.  The totals,
+    one per day and topic, stay in the aggregation's state, which a restart
+    resumes.  Nothing is written to ``out``; callers may still name it.
     """
-    # The watermark closes windows; no message comes more than a day late here.
-    decoded = S.decode(stream).withWatermark("publish_time", "1 day").dropDuplicatesWithinWatermark(["message_id"])
+    decoded = S.once_per_message(S.decode(stream))
     content = S.item_fields(decoded.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
     counts = content.groupBy(
         F.window("publish_time", "1 day"), S.section_topic(F.col("summary")).alias("topic")
-    ).agg(F.count(F.lit(1)).alias("message_count")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "topic", "message_count",
-    )
-    S.run_available(
-        counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint
-    )
+    ).agg(F.count(F.lit(1)).alias("message_count"))
+    S.run_available(counts.writeStream.outputMode("update").format("noop"), checkpoint)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of windows still open in the aggregation's state store.
+    """Counts of all windows in the aggregation's state store.
 
-    Read with Spark's state data source at the last committed batch, so
-    they agree with what the sink has emitted so far.
+    Read with Spark's state data source at the last committed batch.
     """
     meta = spark.read.format("state-metadata").load(checkpoint)
     ops = [r.operatorId for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
@@ -182,9 +174,8 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def read_live_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Closed windows from the sink plus the still-open ones from state."""
-    closed = read_batches(spark, out, LIVE)
-    return closed.unionByName(open_windows(spark, checkpoint)).select(*LIVE)
+    """Counts after the last committed batch.  ``out`` isn't read."""
+    return open_windows(spark, checkpoint).select(*LIVE)
 
 
 def live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

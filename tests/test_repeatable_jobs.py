@@ -148,3 +148,22 @@ def test_late_messages_in_a_folder_are_kept(spark, sf0001):
     want = streams.decode_messages(spark, sf0001)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_live_counts_keep_messages_that_come_days_late(spark):
+    """Made-up messages: the second run brings an older day and repeats an old message."""
+    run = new_run_dir(spark, "test_live_late")
+    payload = '{"endpoint": "/articles/", "data": {"id": 1, "summary": "New technology"}}'
+
+    def send(*messages):
+        rows = spark.createDataFrame(list(messages), "message_id string, day string")
+        rows.select("message_id", F.to_timestamp("day").alias("publish_time"), F.lit(payload).cast("binary").alias("payload")
+                    ).coalesce(1).write.mode("append").parquet(f"{run}/feed_messages.parquet")
+        streams.live_counts_into(spark, streams._stream(spark, run), f"{run}/counts", f"{run}/ckpt")
+
+    send(("a", "2025-01-01"), ("b", "2025-01-20"))
+    send(("c", "2025-01-20"))
+    send(("a", "2025-01-01"), ("d", "2025-01-01"), ("e", "2025-01-05"))
+    got = streams.read_live_counts(spark, f"{run}/counts", f"{run}/ckpt").collect()
+    assert {(r.window_start.day, r.topic, r.message_count) for r in got} == {
+        (1, "technology", 2), (5, "technology", 1), (20, "technology", 2)}
