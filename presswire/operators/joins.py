@@ -18,3 +18,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` whose non-NULL ``key`` isn't in ``known``.
+
+    ``known`` may be far larger than ``new``.  Its keys are first narrowed to those
+    whose hash occurs in ``new``, where they lie, so only possible matches are shuffled.
+    ``new`` is read twice and should be stored.
+    """
+    hashes = bounded_broadcast(new.select(F.xxhash64(key).alias("__hash")).distinct())
+    possible = known.select(key).withColumn("__hash", F.xxhash64(key)).join(hashes, "__hash", "left_semi").select(key)
+    return new.join(possible, key, "left_anti")

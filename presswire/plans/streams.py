@@ -3,22 +3,31 @@
 Each job reads the message table's folder as a file stream, processes
 everything available, stops, and returns what its sink holds.  Started
 again with the same checkpoint, a job resumes after the last committed
-batch, so a stop at any point neither loses nor repeats messages.
+batch, so a stop at any point neither loses nor repeats messages.  Sinks
+write one folder per batch id, so a batch that runs again after a failure
+replaces its own earlier output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire import schemas
-from presswire.functions.timecols import utc_date
+from presswire.functions.timecols import parse_timestamp, utc_date
+from presswire.operators.dedupe import first_landed
+from presswire.operators.joins import without_known
+from presswire.operators.warehouse import ids_above
 from presswire.plans.common import AS_OF, table
+from presswire.plans.feeds import encode_messages
 from presswire.session import new_run_dir, use_utc
 from presswire.sources.tables import Warehouse, has_files
 from presswire.streaming import messages as S
+from presswire.streaming.delivery import DayStore, write_batch, write_each_once
+from presswire.streaming.topics import Topic, folder_topic, publish, read_topic
 
 MESSAGE_FILE = "feed_messages.parquet"
 ARTICLE_ENDPOINT = "/articles"
@@ -41,14 +50,12 @@ DECODED = ["message_id", "publish_time", "endpoint", "route", "corrupt"]
 
 def decode_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
     """Decoded messages to ``out/decoded``, corrupt payloads to ``out/quarantine``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        S.write_batch(batch.select(*DECODED), f"{out}/decoded", batch_id)
-        S.write_batch(batch.filter("corrupt").select("message_id", "publish_time", "payload"),
-                      f"{out}/quarantine", batch_id)
-        batch.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*DECODED), f"{out}/decoded", batch_id)
+        write_batch(batch.filter("corrupt").select("message_id", "publish_time", "payload"),
+                    f"{out}/quarantine", batch_id)
 
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
+    write_each_once(S.decode(stream), checkpoint, write)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +71,11 @@ ROUTED = ["message_id", "route", "item_id", "topic", "keywords", "entities"]
 def route_into(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, out: str,
                checkpoint: str) -> None:
     """Enrich content messages and write one output per route (info as raw JSON)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
         enriched = S.enrich(S.item_fields(batch.filter(~F.col("corrupt"))), gazetteer).select(*ROUTED, "data")
-        S.write_batch(enriched, f"{out}/routes", batch_id, ["route"])
-        batch.unpersist()
+        write_batch(enriched, f"{out}/routes", batch_id, ["route"])
 
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
+    write_each_once(S.decode(stream), checkpoint, write)
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +87,23 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_articles(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, wh: Warehouse,
-                    checkpoint: str, name: str = "articles") -> DataFrame:
-    """Append enriched article messages to table ``name`` (created if missing).
+                    checkpoint: str, tables: Mapping[str, str] = {"articles": "articles"}) -> DataFrame:
+    """Append enriched messages to one table per route (created if missing).
 
-    Each batch has a folder of its own below the table's, so a batch that is
-    run again after a stop replaces its rows instead of adding them twice.
+    ``tables`` maps routes to table names.  Returns the table of the route
+    ``articles``.  Each batch has a folder of its own below the table's, so a batch
+    that is run again after a stop replaces its rows instead of adding them twice.
     """
-    wh.declare(name, schemas.STREAM_ARTICLE)
+    for name in tables.values():
+        wh.declare(name, schemas.STREAM_ARTICLE)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        articles = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("route") == "articles")))
-        S.write_batch(S.article_rows(S.enrich(articles, gazetteer)), wh.path(name), batch_id)
-        batch.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for route, name in tables.items():
+            items = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("route") == route)))
+            write_batch(S.article_rows(S.enrich(items, gazetteer)), wh.path(name), batch_id)
 
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
-    return wh.table(name).select(*schemas.STREAM_ARTICLE.fieldNames())
+    write_each_once(S.decode(stream), checkpoint, write)
+    return wh.table(tables["articles"]).select(*schemas.STREAM_ARTICLE.fieldNames())
 
 
 def append_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,20 +114,52 @@ def append_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                            wh, f"{run}/_checkpoint")
 
 
+CONTENT_TABLES = {route: route for route in S.CONTENT_ROUTES}
+
+
+def ingest_published(spark: SparkSession, topic: Topic, gazetteer: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+    """Append a topic's new messages to the tables articles, blogs and reports; returns the articles."""
+    return append_articles(spark, read_topic(spark, topic), gazetteer, wh, checkpoint, CONTENT_TABLES)
+
+
+def ingest_published_feeds(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Publish each item's first landed copy and stream the messages into the articles table.
+
+    ``topic`` is a folder of files unless given.
+    """
+    run = new_run_dir(spark, "ingest_published_feeds")
+    topic = topic or folder_topic(f"{run}/topic")
+    columns = ["title", "url", "news_site", "summary", "published_at", "image_url", "updated_at", "featured"]
+    items = table(spark, data_dir, "feed_items").filter("id IS NOT NULL")
+    publish(encode_messages(first_landed(items, ("feed", "id"), columns)), topic)
+    return ingest_published(spark, topic, table(spark, data_dir, "entity_gazetteer"), Warehouse(spark, f"{run}/warehouse"),
+                            f"{run}/_checkpoint")
+
+
 REPLAY_COLUMNS = ["route", "item_id", "message_id", "publish_time", "title"]
 
 
 def dedupe_replays_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append each micro-batch's earliest message per (route, item id) to ``out``.
+    """Keep the earliest message per (route, item id) in ``out``.
 
-    A batch writes only its own folder and reads no earlier one, so its cost
-    doesn't grow with the stream.  ``earliest_messages`` settles the rest.
+    Items lie in folders by publication day.  A message is written only if the
+    folder of its day has none of the same item that is as early, so replays
+    add nothing, however late they come.  Messages may arrive in any order: an earlier
+    one is added, and ``earliest_messages`` settles which counts.
     """
-    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+    items = DayStore(spark, out, "route string, item_id string, message_id string, publish_time timestamp, title string")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         content = S.item_fields(batch.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
-        S.write_batch(earliest_messages(content.filter(F.col("item_id").isNotNull())), out, batch_id)
+        dated = content.filter("item_id IS NOT NULL").withColumn("day", utc_date(parse_timestamp(F.col("published_at"))))
+        known = earliest_messages(items.earlier(dated, batch_id)).select(
+            "route", "item_id", F.struct("publish_time", "message_id").alias("known"))
+        first = dated.groupBy("route", "item_id").agg(
+            F.min(F.struct("publish_time", "message_id", "title", "day")).alias("first")).select("route", "item_id", "first.*")
+        earlier = F.col("known").isNull() | (F.struct("publish_time", "message_id") < F.col("known"))
+        items.write(first.join(known, ["route", "item_id"], "left").filter(earlier).select(*REPLAY_COLUMNS, "day"), batch_id)
 
-    S.run_available(S.decode(stream).writeStream.foreachBatch(reduce_batch), checkpoint)
+    write_each_once(S.decode(stream), checkpoint, write)
 
 
 def earliest_messages(messages: DataFrame) -> DataFrame:
@@ -144,45 +182,30 @@ LIVE = ["window_start", "window_end", "topic", "message_count"]
 def live_counts_into(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> None:
     """Keep the count per UTC arrival day and section topic current.
 
-    A message may come however late, so no day is ever closed.  The totals,
-    one per day and topic, stay in the aggregation's state, which a restart
-    resumes.  Nothing is written to ``out``; callers may still name it.
+    Each batch writes what it adds to the counts.  A message may come however
+    late, so no day is ever closed.
     """
-    decoded = S.once_per_message(S.decode(stream))
-    content = S.item_fields(decoded.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
-    counts = content.groupBy(
-        F.window("publish_time", "1 day"), S.section_topic(F.col("summary")).alias("topic")
-    ).agg(F.count(F.lit(1)).alias("message_count"))
-    S.run_available(counts.writeStream.outputMode("update").format("noop"), checkpoint)
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of all windows in the aggregation's state store.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        content = S.item_fields(batch.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
+        counts = content.groupBy(F.window("publish_time", "1 day"), S.section_topic(F.col("summary")).alias("topic")).agg(
+            F.count(F.lit(1)).alias("message_count"))
+        write_batch(counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                                  "topic", "message_count"), out, batch_id)
 
-    Read with Spark's state data source at the last committed batch.
-    """
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r.operatorId for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
-    if not ops:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, topic string, "
-                                         "message_count bigint")
-    state = spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
-    return state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("key._groupingexpression").alias("topic"), F.col("value.count").alias("message_count"),
-    )
+    write_each_once(S.decode(stream), checkpoint, write)
 
 
-def read_live_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Counts after the last committed batch.  ``out`` isn't read."""
-    return open_windows(spark, checkpoint).select(*LIVE)
+def read_live_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts after the last finished batch."""
+    return read_batches(spark, out, LIVE).groupBy("window_start", "window_end", "topic").agg(
+        F.sum("message_count").alias("message_count"))
 
 
 def live_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per arrival day and section topic over the whole stream."""
     run = new_run_dir(spark, "live_topic_counts")
     live_counts_into(spark, _stream(spark, data_dir), f"{run}/counts", f"{run}/_checkpoint")
-    return read_live_counts(spark, f"{run}/counts", f"{run}/_checkpoint")
+    return read_live_counts(spark, f"{run}/counts")
 
 
 def stream_load(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, out: str,
@@ -190,18 +213,16 @@ def stream_load(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, ou
     """Articles to the eleven-column table; other routes and corrupt messages aside."""
     article = F.col("endpoint") == ARTICLE_ENDPOINT
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
         enriched = S.enrich(S.item_fields(batch.filter(~F.col("corrupt"))), gazetteer).persist()
-        S.write_batch(S.article_rows(enriched.filter(article)), f"{out}/articles", batch_id)
+        write_batch(S.article_rows(enriched.filter(article)), f"{out}/articles", batch_id)
         others = enriched.filter(~article).select("message_id", "route", "item_id", "data")
-        S.write_batch(others, f"{out}/routes", batch_id, ["route"])
-        S.write_batch(batch.filter("corrupt").select("message_id", "publish_time", "payload"),
-                      f"{out}/quarantine", batch_id)
+        write_batch(others, f"{out}/routes", batch_id, ["route"])
+        write_batch(batch.filter("corrupt").select("message_id", "publish_time", "payload"),
+                    f"{out}/quarantine", batch_id)
         enriched.unpersist()
-        batch.unpersist()
 
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
+    write_each_once(S.decode(stream), checkpoint, write)
 
 
 def trend_reports(spark: SparkSession, articles: DataFrame, wh: Warehouse, as_of: dt.date,
@@ -228,49 +249,50 @@ def stream_to_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     return trend_reports(spark, articles, wh, dt.date.fromisoformat(as_of))
 
 
-def upsert_articles_into(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str) -> None:
-    """Insert streamed articles whose url the fact lacks, one micro-batch at a time.
+def upsert_articles_into(spark: SparkSession, stream: DataFrame, fact: DataFrame, out: str, checkpoint: str) -> None:
+    """Write streamed articles whose url ``fact`` lacks to ``out``, one micro-batch at a time.
 
-    The fact folder is partitioned by ``load_id``; batch ``n`` writes only
-    ``load_id=stream-n`` with dynamic partition overwrite, and it checks
-    urls and ids against every other load.  A batch replayed after a crash
-    therefore rewrites the same rows instead of adding them twice.
+    The fact's own files aren't touched.  ``out`` is stored by publication day.  If a url
+    comes again with an earlier message, that is added too, and ``merged_fact``
+    settles which counts.
     """
-    from presswire.operators.warehouse import ids_above
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        load = f"stream-{batch_id}"
-        content = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("endpoint") == ARTICLE_ENDPOINT)))
-        current = spark.read.parquet(fact_path).filter(F.col("load_id") != load)
-        fresh = content.filter(F.col("url").isNotNull()).join(
-            current.select("url").filter(F.col("url").isNotNull()), "url", "left_anti"
-        )
-        first = fresh.groupBy("url").agg(
-            F.min(F.struct("publish_time", "message_id", "title", "summary", "published_at")).alias("b")
-        ).select("url", "b.title", "b.summary", "b.published_at")
-        keyed = ids_above(first, current, "article_id", [F.col("url")], "article_id")
-        rows = keyed.select(
-            "article_id",
-            F.lit(None).cast("bigint").alias("source_id"),
-            F.lit(None).cast("bigint").alias("topic_id"),
-            S.parse_timestamp(F.col("published_at")).alias("published_at"),
-            "title", "summary", "url",
-            *[F.lit(None).cast("bigint").alias(c) for c in ("visits", "shares", "front_page_duration")],
-            F.lit(load).alias("load_id"),
-        )
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(fact_path))
-
-    S.run_available(S.once_per_message(S.decode(stream)).writeStream.foreachBatch(sink), checkpoint)
+    new = DayStore(spark, out, "url string, publish_time timestamp, message_id string, title string, summary string, "
+                               "published_at timestamp, article_id bigint")
+    content = ["publish_time", "message_id", "title", "summary", "published_at"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        articles = S.item_fields(batch.filter(~F.col("corrupt") & (F.col("endpoint") == ARTICLE_ENDPOINT)))
+        timed = articles.filter("url IS NOT NULL").withColumn("published_at", parse_timestamp(F.col("published_at")))
+        first = timed.groupBy("url").agg(F.min(F.struct(*content)).alias("b")).select("url", "b.*").withColumn(
+            "day", utc_date(F.col("published_at")))
+        fresh = without_known(first, fact, "url").persist()
+        known = new.earlier(fresh, batch_id).groupBy("url").agg(
+            F.min(F.struct("publish_time", "message_id")).alias("known"))
+        earlier = F.col("known").isNull() | (F.struct("publish_time", "message_id") < F.col("known"))
+        rows = fresh.join(known, "url", "left").filter(earlier).drop("known")
+        used = fact.select("article_id")
+        if has_files(spark, out):
+            used = used.union(spark.read.parquet(out).filter(F.col("batch_id") != batch_id).select("article_id"))
+        new.write(ids_above(rows, used, "article_id", [F.col("url")], "article_id"), batch_id)
+        fresh.unpersist()
+
+    write_each_once(S.decode(stream), checkpoint, write)
+
+
+def merged_fact(fact: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The fact plus one row per streamed url, from its earliest message."""
+    settled = streamed.groupBy("url").agg(
+        F.min("article_id").alias("article_id"),
+        F.min(F.struct("publish_time", "message_id", "title", "summary", "published_at")).alias("b"),
+    ).select("article_id", "url", "b.published_at", "b.title", "b.summary")
+    return fact.unionByName(settled, allowMissingColumns=True)
 
 
 def upsert_stream_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article fact after streamed articles with new urls were merged in."""
     run = new_run_dir(spark, "upsert_stream_articles")
-    fact_path = f"{run}/fact_article"
-    seed = table(spark, data_dir, "article_facts").withColumn("load_id", F.lit("seed"))
-    seed.write.mode("overwrite").partitionBy("load_id").parquet(fact_path)
-    upsert_articles_into(spark, _stream(spark, data_dir), fact_path, f"{run}/_checkpoint")
-    return spark.read.parquet(fact_path).select(
+    fact = table(spark, data_dir, "article_facts")
+    upsert_articles_into(spark, _stream(spark, data_dir), fact, f"{run}/new_articles", f"{run}/_checkpoint")
+    return merged_fact(fact, spark.read.parquet(f"{run}/new_articles")).select(
         "article_id", "url", "published_at", "title", "summary", "source_id", "topic_id", "visits", "shares",
         "front_page_duration")

@@ -15,10 +15,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
+def has_files(spark: SparkSession, path: str, **options: str) -> bool:
     """Whether ``path`` holds Parquet files.  Any other fault in reading them raises."""
     try:
-        spark.read.parquet(path)
+        spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False

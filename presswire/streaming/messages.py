@@ -1,10 +1,7 @@
 """Decoding, enrichment and routing of feed messages, batch or stream.
 
 The column logic here is stateless, so the same functions serve a static
-DataFrame and a streaming one.  Stream sinks are either Spark's file sink
-(exactly-once through its commit log) or ``foreachBatch`` writers that
-overwrite one folder per batch id, so a batch replayed after a failure
-replaces its own earlier output instead of adding to it.
+DataFrame and a streaming one.
 """
 
 from __future__ import annotations
@@ -72,15 +69,6 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def once_per_message(decoded: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message id, however late they come.
-
-    On a stream the state holds every id seen.  A watermark would bound it,
-    but would also drop messages that arrive late for the first time.
-    """
-    return decoded.dropDuplicates(["message_id"])
-
-
 def item_fields(decoded: DataFrame) -> DataFrame:
     """Typed item fields of content messages; ``item_id`` is data.id as text."""
     item = F.from_json("data", _ITEM_TEXT)
@@ -126,21 +114,3 @@ def article_rows(enriched: DataFrame) -> DataFrame:
         parse_timestamp(F.col("updated_at")).alias("updated_at"),
         "keywords", "entities", "topic",
     )
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotent batch write: a replayed batch id overwrites its own folder.
-
-    Columns of ``partition_by`` name subfolders and stay in the files too,
-    since a folder name can't hold an empty text.
-    """
-    folders = {f"{c}_folder": F.col(c) for c in partition_by or []}
-    df.withColumns(folders).write.mode("overwrite").partitionBy(*folders).parquet(f"{root}/batch_id={batch_id}")
-
-
-def run_available(query_writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()

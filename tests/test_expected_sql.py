@@ -56,6 +56,7 @@ JOBS = {
     "decode_messages": streams.decode_messages,
     "route_messages": streams.route_messages,
     "append_article_stream": streams.append_article_stream,
+    "ingest_published_feeds": streams.ingest_published_feeds,
     "dedupe_stream_replays": streams.dedupe_stream_replays,
     "live_topic_counts": streams.live_topic_counts,
     "stream_to_report": streams.stream_to_report,

@@ -128,12 +128,11 @@ def test_live_counts_across_restarts_match_one_run(spark, sf0001):
     streams.live_counts_into(spark, stream(), f"{run}/counts", f"{run}/ckpt")
     second.coalesce(1).write.parquet(f"{inbox}/part2")
     streams.live_counts_into(spark, stream(), f"{run}/counts", f"{run}/ckpt")
-    got = streams.read_live_counts(spark, f"{run}/counts", f"{run}/ckpt")
+    got = streams.read_live_counts(spark, f"{run}/counts")
     want = streams.live_topic_counts(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    closed = streams.read_batches(spark, f"{run}/counts", streams.LIVE)
-    assert closed.groupBy("window_start", "topic").count().filter("count > 1").count() == 0
+    assert got.groupBy("window_start", "topic").count().filter("count > 1").count() == 0
 
 
 def test_late_messages_in_a_folder_are_kept(spark, sf0001):
@@ -164,6 +163,6 @@ def test_live_counts_keep_messages_that_come_days_late(spark):
     send(("a", "2025-01-01"), ("b", "2025-01-20"))
     send(("c", "2025-01-20"))
     send(("a", "2025-01-01"), ("d", "2025-01-01"), ("e", "2025-01-05"))
-    got = streams.read_live_counts(spark, f"{run}/counts", f"{run}/ckpt").collect()
+    got = streams.read_live_counts(spark, f"{run}/counts").collect()
     assert {(r.window_start.day, r.topic, r.message_count) for r in got} == {
         (1, "technology", 2), (5, "technology", 1), (20, "technology", 2)}
