@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,16 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(small) if n <= max_rows else small
 
 
-def without_known(new: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Rows of ``new`` whose non-NULL ``key`` isn't in ``known``.
+def possible_matches(known: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``known`` that may have the ``keys`` of a row of ``new``.
 
-    ``known`` may be far larger than ``new``.  Its keys are first narrowed to those
-    whose hash occurs in ``new``, where they lie, so only possible matches are shuffled.
-    ``new`` is read twice and should be stored.
+    ``known`` may be far larger than ``new``.  It is narrowed where it lies, by the
+    hashes of the new keys, so that a join only shuffles what may match.
     """
-    hashes = bounded_broadcast(new.select(F.xxhash64(key).alias("__hash")).distinct())
-    possible = known.select(key).withColumn("__hash", F.xxhash64(key)).join(hashes, "__hash", "left_semi").select(key)
-    return new.join(possible, key, "left_anti")
+    hashes = bounded_broadcast(new.select(F.xxhash64(*keys).alias("__hash")).distinct())
+    return known.withColumn("__hash", F.xxhash64(*keys)).join(hashes, "__hash", "left_semi").drop("__hash")
+
+
+def without_known(new: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``new`` whose ``keys`` aren't in ``known``.  It is read twice and should be stored."""
+    return new.join(possible_matches(known.select(*keys), new, keys), list(keys), "left_anti")

@@ -17,7 +17,7 @@ from presswire import schemas
 from presswire.functions import rules as R
 from presswire.functions.timecols import parse_timestamp
 from presswire.operators.dedupe import first_landed
-from presswire.operators.joins import bounded_broadcast
+from presswire.operators.joins import bounded_broadcast, possible_matches, without_known
 from presswire.operators.numbering import dense_numbers
 
 
@@ -68,10 +68,11 @@ def new_fact_rows(items: DataFrame, fact: DataFrame) -> DataFrame:
     """Incoming items whose url the fact does not hold, one per url.
 
     Items are first reduced to one copy per url (combined map-side), so a
-    url landed very many times reaches the anti-join as a single row.
+    url landed very many times reaches the anti-join as a single row.  The
+    fact's urls are narrowed to possible matches before they are shuffled.
     """
     firsts = first_copy_per_url(items, ["title", "summary", "published_at", "news_site"])
-    return firsts.join(fact.select("url").filter(F.col("url").isNotNull()), "url", "left_anti")
+    return without_known(firsts, fact, ["url"])
 
 
 def merge_new_articles(fact: DataFrame, items: DataFrame) -> DataFrame:
@@ -90,10 +91,15 @@ def merge_new_articles(fact: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def ids_by_name(dim: DataFrame, id_col: str) -> DataFrame:
+    """(name, id): the smallest id of each name in a dimension."""
+    return bounded_broadcast(dim.groupBy("name").agg(F.min(id_col).alias(id_col)))
+
+
 def resolve_keys(new: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
     """Source id by lower-cased outlet name, topic id by title theme."""
-    src = bounded_broadcast(sources.select(F.col("name").alias("__site"), "source_id"))
-    top = bounded_broadcast(topics.select(F.col("name").alias("__theme"), "topic_id"))
+    src = ids_by_name(sources, "source_id").withColumnRenamed("name", "__site")
+    top = ids_by_name(topics, "topic_id").withColumnRenamed("name", "__theme")
     return (
         new.withColumn("__site", F.lower("news_site"))
         .withColumn("__theme", R.theme(F.col("title")))
@@ -103,6 +109,34 @@ def resolve_keys(new: DataFrame, sources: DataFrame, topics: DataFrame) -> DataF
     )
 
 
+def key_repairs(fact: DataFrame, items: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
+    """(article_id, published_date, source_id, topic_id) of fact rows whose keys can be repaired.
+
+    A key that is NULL or not in its dimension is looked up again: the source by
+    the lower-cased outlet of the url's first landed item, the topic by a name
+    that equals the title, else by the title's theme.  If the lookup finds
+    nothing, the key stays.  Rows with sound keys take no part.
+    """
+    def known(dim: DataFrame, id_col: str) -> DataFrame:
+        return bounded_broadcast(dim.select(id_col, F.lit(True).alias(f"__{id_col}")).distinct())
+
+    checked = fact.join(known(sources, "source_id"), "source_id", "left").join(known(topics, "topic_id"), "topic_id", "left")
+    broken = checked.filter("__source_id IS NULL OR __topic_id IS NULL")
+    urls = broken.filter("__source_id IS NULL").select("url").distinct()
+    sites = first_copy_per_url(possible_matches(items, urls, ["url"]), ["news_site"]).select("url", F.lower("news_site").alias("site"))
+    source = ids_by_name(sources, "source_id").select(F.col("name").alias("site"), F.col("source_id").alias("found_source"))
+    topic = ids_by_name(topics, "topic_id")
+    by_title = topic.select(F.col("name").alias("title"), F.col("topic_id").alias("titled_topic"))
+    by_theme = topic.select(F.col("name").alias("theme"), F.col("topic_id").alias("theme_topic"))
+    looked_up = (broken.withColumn("theme", R.theme(F.col("title")))
+                 .join(sites, "url", "left").join(source, "site", "left").join(by_title, "title", "left").join(by_theme, "theme", "left"))
+    new_source = F.when(F.col("__source_id").isNull(), F.col("found_source"))
+    new_topic = F.when(F.col("__topic_id").isNull(), F.coalesce("titled_topic", "theme_topic"))
+    return looked_up.filter(new_source.isNotNull() | new_topic.isNotNull()).select(
+        "article_id", "published_date", F.coalesce(new_source, "source_id").alias("source_id"),
+        F.coalesce(new_topic, "topic_id").alias("topic_id"))
+
+
 def load_rows(new: DataFrame, fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
     """Fact rows for ``new_fact_rows``, keys resolved against the given dimensions."""
     keyed = ids_above(new, fact, "article_id", [F.col("url")], "article_id")

@@ -24,9 +24,10 @@ from presswire.operators.warehouse import ids_above
 from presswire.plans.common import AS_OF, table
 from presswire.plans.feeds import encode_messages
 from presswire.session import new_run_dir, use_utc
+from presswire.sources.daystore import DayStore
 from presswire.sources.tables import Warehouse, has_files
 from presswire.streaming import messages as S
-from presswire.streaming.delivery import DayStore, write_batch, write_each_once
+from presswire.streaming.delivery import write_batch, write_each_once
 from presswire.streaming.topics import Topic, folder_topic, publish, read_topic
 
 MESSAGE_FILE = "feed_messages.parquet"
@@ -152,7 +153,7 @@ def dedupe_replays_into(spark: SparkSession, stream: DataFrame, out: str, checkp
     def write(batch: DataFrame, batch_id: int) -> None:
         content = S.item_fields(batch.filter(~F.col("corrupt") & F.col("route").isin(*S.CONTENT_ROUTES)))
         dated = content.filter("item_id IS NOT NULL").withColumn("day", utc_date(parse_timestamp(F.col("published_at"))))
-        known = earliest_messages(items.earlier(dated, batch_id)).select(
+        known = earliest_messages(items.of_days(dated).filter(F.col("batch_id") != batch_id)).select(
             "route", "item_id", F.struct("publish_time", "message_id").alias("known"))
         first = dated.groupBy("route", "item_id").agg(
             F.min(F.struct("publish_time", "message_id", "title", "day")).alias("first")).select("route", "item_id", "first.*")
@@ -265,14 +266,13 @@ def upsert_articles_into(spark: SparkSession, stream: DataFrame, fact: DataFrame
         timed = articles.filter("url IS NOT NULL").withColumn("published_at", parse_timestamp(F.col("published_at")))
         first = timed.groupBy("url").agg(F.min(F.struct(*content)).alias("b")).select("url", "b.*").withColumn(
             "day", utc_date(F.col("published_at")))
-        fresh = without_known(first, fact, "url").persist()
-        known = new.earlier(fresh, batch_id).groupBy("url").agg(
+        fresh = without_known(first, fact, ["url"]).persist()
+        others = F.col("batch_id") != batch_id
+        known = new.of_days(fresh).filter(others).groupBy("url").agg(
             F.min(F.struct("publish_time", "message_id")).alias("known"))
         earlier = F.col("known").isNull() | (F.struct("publish_time", "message_id") < F.col("known"))
         rows = fresh.join(known, "url", "left").filter(earlier).drop("known")
-        used = fact.select("article_id")
-        if has_files(spark, out):
-            used = used.union(spark.read.parquet(out).filter(F.col("batch_id") != batch_id).select("article_id"))
+        used = fact.select("article_id").union(new.all_days().filter(others).select("article_id"))
         new.write(ids_above(rows, used, "article_id", [F.col("url")], "article_id"), batch_id)
         fresh.unpersist()
 

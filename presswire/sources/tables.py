@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OVERWRITE_CONF = "spark.sql.sources.partitionOverwriteMode"
 
@@ -90,6 +91,22 @@ class Warehouse:
             self.spark.conf.set(OVERWRITE_CONF, before)
         return self.table(table)
 
+    def update_days(self, changes: DataFrame, table: str, key: str, day_col: str = "published_date") -> None:
+        """Set columns of existing rows, rewriting only the day folders that hold them.
+
+        ``changes`` has ``key`` (unique), ``day_col`` and the columns to set.  It is
+        read more than once and should be stored.
+        """
+        days = [r[0] for r in changes.select(day_col).distinct().collect()]
+        if not days:
+            return
+        touched = F.col(day_col).isin([d for d in days if d]) | (F.col(day_col).isNull() if None in days else F.lit(False))
+        names = [c for c in changes.columns if c not in (key, day_col)]
+        new = changes.select(key, *[F.col(c).alias(f"__{c}") for c in names], F.lit(True).alias("__changed"))
+        rows = self.table(table).filter(touched).join(new, key, "left")
+        self.overwrite_partitions(rows.withColumns(
+            {c: F.when(F.col("__changed"), F.col(f"__{c}")).otherwise(F.col(c)) for c in names}), table)
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Add rows to a table; existing files are never rewritten."""
         writer = df.write.mode("append").format("parquet").option("path", self.path(table))

@@ -11,40 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswire.sources.tables import has_files
+from presswire.sources.daystore import DayStore
 
 #: How long an id stays in the stream's state after it arrived.
 MEMORY_HOURS = 24
-NO_DAY = "1970-01-01"
-
-
-class DayStore:
-    """Rows written batch by batch in folders by day, of which a batch reads only its own days.
-
-    ``schema`` is that of the rows, as DDL, without ``day``.  A batch that is run again
-    replaces what it wrote before.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root, f"{schema}, day date, batch_id bigint"
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the batch's rows, which have a ``day``.  A null one counts as 1970-01-01."""
-        dated = rows.withColumn("day", F.coalesce("day", F.lit(NO_DAY).cast("date"))).withColumn("batch_id", F.lit(batch_id))
-        (dated.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(self.root))
-
-    def earlier(self, days: DataFrame, batch_id: int) -> DataFrame:
-        """What other batches wrote for the days in ``days.day``."""
-        names = sorted({str(r.day or NO_DAY) for r in days.select("day").distinct().collect()})
-        folders = f"{self.root}/day={{{','.join(names)}}}"
-        if not names or not has_files(self.spark, folders, basePath=self.root):
-            return self.spark.createDataFrame([], self.schema).drop("batch_id")
-        stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folders)
-        return stored.filter(F.col("batch_id") != batch_id).drop("batch_id")
 
 
 def unseen(batch: DataFrame, seen: DayStore, batch_id: int, memory_hours: int) -> DataFrame:
@@ -52,7 +25,8 @@ def unseen(batch: DataFrame, seen: DayStore, batch_id: int, memory_hours: int) -
     age = F.unix_timestamp("arrived") - F.unix_timestamp("publish_time")
     # Half the time leaves room for clocks that differ.
     forgotten = batch.filter(F.coalesce(age > memory_hours * 1800, F.lit(True)))
-    known = seen.earlier(forgotten.select(F.to_date("publish_time").alias("day")), batch_id).select("message_id")
+    days = forgotten.select(F.to_date("publish_time").alias("day"))
+    known = seen.of_days(days).filter(F.col("batch_id") != batch_id).select("message_id")
     return batch.join(known, "message_id", "left_anti").drop("arrived")
 
 
@@ -69,6 +43,8 @@ def write_each_once(messages: DataFrame, checkpoint: str, write: Callable[[DataF
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        if batch_id > 0 and batch.isEmpty():  # such batches only expire state
+            return
         fresh = unseen(batch, seen, batch_id, memory_hours).persist()
         write(fresh, batch_id)
         seen.write(fresh.select("message_id", F.to_date("publish_time").alias("day")), batch_id)

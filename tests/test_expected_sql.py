@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from presswire.plans import backups, feeds, reports, streams, text, warehouse
+from presswire.plans import backups, feeds, reports, streams, text, upkeep, warehouse
 from tests.duckcheck import assert_same
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "presswire" / "plans" / "sql"
@@ -61,6 +61,8 @@ JOBS = {
     "live_topic_counts": streams.live_topic_counts,
     "stream_to_report": streams.stream_to_report,
     "upsert_stream_articles": streams.upsert_stream_articles,
+    "repair_fact_keys": upkeep.repair_fact_keys,
+    "refresh_daily_trends": upkeep.refresh_daily_trends,
     "merge_new_articles": warehouse.merge_new_articles,
     "daily_warehouse_load": warehouse.daily_warehouse_load,
     "build_dimensions": warehouse.build_dimensions,
