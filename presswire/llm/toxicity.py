@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswire.llm.inputs import corpus_table, staged, with_text_results
@@ -23,9 +23,9 @@ BUCKETS = 1 << 18
 STEM_BYTES = (4, 5, 6, 7)
 #: Log-odds of a sentence without any telling word.
 BACKGROUND = -7.0
-#: Labelled documents used for training: at most so many of each label.
+#: Labelled documents used for training: at most so many of each label, and so many bytes in all.
 SAMPLE_PER_LABEL = 2000
-SAMPLE_BYTES = 20_000
+SAMPLE_BYTES = 1 << 24
 MIN_DOCUMENTS = 3
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -142,34 +142,35 @@ def score_texts(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> pa.Table:
+                    label_col: str = "toxic", per_label: int = SAMPLE_PER_LABEL, n_bytes: int = SAMPLE_BYTES) -> pa.Table:
     """At most ``per_label`` labelled texts of each label, by id checksum.
 
-    A bounded sample for the driver: texts over ``SAMPLE_BYTES`` take no part
-    in training (they are scored whole like all others).
+    A bounded sample for the driver: it ends with the text that takes it past
+    ``n_bytes``.  Texts of any length can be in it.  Null texts are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(
-        F.octet_length("text") <= SAMPLE_BYTES)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
     usable = staged(known.filter("label IN (0, 1)").dropDuplicates(["id"])
-                    .join(short.select("id").distinct(), "id", "left_semi"), "labelled-ids")
-    clean, toxic = (usable.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label)
-                    for label in (0, 1))
-    chosen = clean.union(toxic)
-    return short.join(F.broadcast(chosen.select("id", "label")), "id").orderBy("id").select("text", "label").toArrow()
+                    .join(texts.groupBy("id").agg(F.max(F.octet_length("text")).alias("size")), "id"), "labelled-ids")
+    order = [F.xxhash64("id"), F.col("id")]
+    clean, toxic = (usable.filter(F.col("label") == label).orderBy(*order).limit(per_label) for label in (0, 1))
+    before = F.sum("size").over(Window.orderBy(*order)) - F.col("size")
+    chosen = clean.union(toxic).withColumn("before", before).filter(F.col("before") < n_bytes)
+    return texts.join(F.broadcast(chosen.select("id", "label")), "id").orderBy("id").select("text", "label").toArrow()
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and the most toxic sentence of each text.
 
     The sentence is given as ``sentence_score`` and its byte range in the
     UTF-8 text.  A null text, or one without words, scores 0 with an empty
-    range.  Ties between sentences go to the first.
+    range.  Ties between sentences go to the first.  ``prefix`` goes before the
+    new columns' names, which replace columns of the same name.
     """
+    kinds = {"score": "double", "sentence_score": "double", "sentence_start": "long", "sentence_end": "long"}
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     return with_text_results(
-        docs, text_col,
-        {"score": "double", "sentence_score": "double", "sentence_start": "long", "sentence_end": "long"},
+        docs, text_col, {prefix + name: kind for name, kind in kinds.items()},
         lambda: lambda texts: [pa.array(x) for x in score_texts(texts, shared.value)])
 
 
@@ -182,5 +183,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs, labels = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "labels")
-    return score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels)).drop("text").withColumns({
-        "held_out": held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "sentence_score", "sentence_start", "sentence_end")
