@@ -19,30 +19,42 @@ from presswire.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject, with all their columns as they were.
+
+    Null and empty texts stay.  Repeated rows share one verdict.
+    """
     weights = fit_toxicity(docs, corpus_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, weights).filter("score < 0.5").select(docs.columns)
+    return score_toxicity(docs, weights, prefix="__toxicity_").filter("__toxicity_score < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group that shares 80 percent of its shingles."""
+    """One document, that of the smallest id, of each group that shares 80 percent of its shingles.
+
+    Null and empty texts are alike to nothing and stay.
+    """
     kept = near_duplicates(docs, percent=80).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
+    """Documents without any passage of the benchmark.  Null and empty texts stay."""
     found = find_contamination(docs, corpus_table(spark, data_dir, "benchmark")).filter("n_hit > 0")
     return docs.join(found.select("doc_id"), "doc_id", "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with secrets masked and ``n_chars`` counted anew."""
+    """All documents, with secrets masked and ``n_chars`` counted anew.
+
+    Null texts stay null and have a null ``n_chars``.
+    """
     return mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their token ids.  Fails if decoding doesn't restore a text."""
+    """All documents with their token ids.  Fails if decoding doesn't restore a text.
+
+    A null text has no tokens.  Columns called ``ids`` or ``n_tokens`` are replaced.
+    """
     encoded = encode_texts(docs, default_vocabulary())
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     count = F.when(restored, F.col("n_tokens")).otherwise(F.raise_error(F.lit("decoded text differs")).cast("long"))
