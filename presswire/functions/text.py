@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 # A capitalised name span: words of an upper-case letter followed by letters
-# or digits, separated by single spaces.
-NAME_SPAN_PATTERN = r"\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*"
+# or digits, separated by single spaces.  It doesn't start inside a word.
+NAME_SPAN_PATTERN = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*"
 
 
 def quote_ident(name: str) -> str:

@@ -9,6 +9,7 @@ from presswire import schemas
 from presswire.functions.timecols import day_label, parse_timestamp
 from presswire.operators import articles, textmining
 from presswire.operators.dedupe import first_landed
+from presswire.operators.revisions import versions
 from presswire.plans.common import table
 from presswire.session import new_run_dir, use_utc
 from presswire.sources import feeds
@@ -156,6 +157,13 @@ def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_landed(items, ("feed", "id"), cols).select("feed", "id", *cols)
 
 
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each item's title and summary, and when it was current."""
+    items = _items(spark, data_dir).filter(F.col("id").isNotNull())
+    return versions(items, ["feed", "id"], ["landed_at", "page", "pos"], ["title", "summary"]).select(
+        "feed", "id", "version", "title", "summary", "valid_from", "valid_to")
+
+
 def _first_copies(spark, data_dir, cols):
     items = _items(spark, data_dir).filter(F.col("id").isNotNull())
     return first_landed(items, ("feed", "id"), cols)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+from itertools import groupby
 
+import pytest
 from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import functions as F
 
 from presswire.functions import rules as R
-from presswire.functions.text import whitespace_terms, with_frequent_keywords
+from presswire.functions.text import name_spans, whitespace_terms, with_frequent_keywords
 from presswire.functions.timecols import parse_timestamp, parse_timestamp_seconds
 from presswire.operators import articles, reports, snapshots, textmining
 from presswire.operators import warehouse as W
+from presswire.operators.revisions import versions
 from presswire.plans import streams, warehouse
 from presswire.sources import feeds
 from presswire.streaming import messages as S
@@ -302,3 +306,35 @@ def test_empty_snapshot_clears_its_day_only(spark, tmp_path):
         write_snapshot(spark.range(3), store, day)
     write_snapshot(spark.range(0), store, "2025-01-02")
     assert [str(r.snapshot_date) for r in spark.read.parquet(store).collect()] == ["2025-01-01"] * 3
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_versions_of_a_key_that_spans_partitions(spark, parts):
+    """Made-up values: runs of equal ones, NULLs and values that return, mostly of one key."""
+    rng = random.Random(parts)
+    rows = [("hot", t, rng.choice([None, "", "a", "a", "b"])) for t in range(60)] + [("cold", 1, "a"), (None, 2, "x"), (None, 3, "x")]
+    shuffled = rng.sample(rows, len(rows))
+    got = versions(spark.createDataFrame(shuffled, "key string, at int, value string"), ["key"], ["at"], ["value"], parts)
+    want = {}
+    for key in ("hot", "cold", None):
+        runs = [(value, next(run)[1]) for value, run in groupby((r for r in rows if r[0] == key), lambda r: r[2])]
+        for n, (value, start) in enumerate(runs, 1):
+            want[key, n] = (value, start, runs[n][1] if n < len(runs) else None)
+    assert {(r.key, r.version): (r.value, r.valid_from, r.valid_to) for r in got.collect()} == want
+
+
+def test_names_of_several_words_are_found_whole(spark):
+    """Made-up texts: inner names, punctuation, case, accents and words that only start alike."""
+    gazetteer = spark.createDataFrame([("Mars", "P"), ("New Mars Base", "P"), ("Étoile-Une", "O"), ("!!", "O")], "name string, entity_type string")
+    texts = ["Marshall in marsh", "the new  MARS, base; étoile. une", "new mars etoile une", "mars mars", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "article_id int, summary string")
+    named = textmining.known_names(docs, gazetteer)
+    assert {r.article_id: [n.name for n in r.names] for r in named.collect()} == {
+        1: ["Mars", "New Mars Base", "Étoile-Une"], 2: ["Mars"], 3: ["Mars"]}
+    assert {(r.name_a, r.name_b, r.article_count) for r in textmining.name_pairs(named).collect()} == {
+        ("Mars", "New Mars Base", 1), ("Mars", "Étoile-Une", 1), ("New Mars Base", "Étoile-Une", 1)}
+
+
+def test_name_spans_start_at_words(spark):
+    text = spark.createDataFrame([("the iPhone and McDonald of eBay Inc, NASA Marte",)], "t string")
+    assert text.select(name_spans(F.col("t"))).first()[0] == ["McDonald", "Inc", "NASA Marte"]

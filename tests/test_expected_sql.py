@@ -42,6 +42,8 @@ JOBS = {
     "title_tokens": text.title_tokens,
     "named_entities": text.named_entities,
     "salient_keywords": text.salient_keywords,
+    "entity_pairs": text.entity_pairs,
+    "article_revisions": feeds.article_revisions,
     "article_sentiment": text.article_sentiment,
     "emerging_keywords": text.emerging_keywords,
     "paged_feed_items": feeds.paged_feed_items,
