@@ -5,6 +5,9 @@ Writing a day uses dynamic partition overwrite, so only that day's folder
 is replaced and earlier snapshots stay untouched; a rerun of the same day
 gives the same store.  A restore picks one date (never a union of several)
 and reads only that partition.
+
+A store can keep a manifest: the row count and a checksum of each date, taken
+from the rows before they are written.  ``check_backups`` compares the files with it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 
 class NoSnapshotError(RuntimeError):
@@ -80,3 +84,41 @@ def restore(spark: SparkSession, store: str, target: str, as_of: str | dt.date,
     chosen = latest_on_or_before(rows, as_of)
     snapshot_of(rows, chosen).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def manifest_path(store: str) -> str:
+    """Folder of a store's manifest, beside the store."""
+    return f"{store}-manifest"
+
+
+def totals(df: DataFrame, *by: str) -> DataFrame:
+    """``row_count`` and ``checksum`` of the rows, whatever their order."""
+    columns = sorted(c for c in df.columns if c != "snapshot_date")
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"),
+                               F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("checksum"))
+
+
+def record(expected: DataFrame, store: str, day: str | dt.date) -> None:
+    """Set what the manifest expects of ``day``: a row of ``totals``."""
+    expected.write.mode("overwrite").parquet(f"{manifest_path(store)}/snapshot_date={as_date(day)}")
+
+
+def back_up(df: DataFrame, store: str, day: str | dt.date) -> None:
+    """Write ``df`` as the snapshot of ``day`` and enter it in the manifest."""
+    record(totals(df), store, day)
+    write_snapshot(df, store, day)
+
+
+def read_backups(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """All snapshots of a store, without the files that can't be read."""
+    full = StructType([*schema.fields, StructField("snapshot_date", DateType())])
+    return spark.read.schema(full).option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True).parquet(store)
+
+
+def check_backups(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """Per date of the manifest: expected and found row counts, and whether the snapshot is ``intact``."""
+    expected = spark.read.parquet(manifest_path(store)).withColumnsRenamed({"row_count": "expected_rows", "checksum": "expected"})
+    found = totals(read_backups(spark, store, schema), "snapshot_date")
+    intact = (F.col("expected_rows") == F.coalesce("row_count", F.lit(0))) & F.col("expected").eqNullSafe(F.col("checksum"))
+    return expected.join(found, "snapshot_date", "left").select(
+        "snapshot_date", "expected_rows", F.coalesce("row_count", F.lit(0)).alias("found_rows"), intact.alias("intact"))

@@ -10,8 +10,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswire import schemas
 from presswire.functions import rules as R
 from presswire.functions.timecols import parse_timestamp, utc_date
+from presswire.operators import snapshots
 from presswire.operators import warehouse as W
 from presswire.operators.dedupe import first_landed
 from presswire.operators.joins import without_known
@@ -89,3 +91,32 @@ def refresh_daily_trends(spark: SparkSession, data_dir: str, run_day: str = AS_O
     trends = TrendRefresh(spark, Warehouse(spark, f"{new_run_dir(spark, 'refresh_daily_trends')}/warehouse"))
     trends.add_items(items.filter(F.col("landed_at") < F.lit(dt.datetime.combine(day, dt.time()))), day - dt.timedelta(days=1))
     return trends.refresh(items, day)
+
+
+def recover_fact(spark: SparkSession, wh: Warehouse, store: str, items: DataFrame, as_of: str, run_dir: str) -> DataFrame:
+    """Replace a lost fact by its latest intact backup and the feed items that it lacks.
+
+    Every backup up to ``as_of`` is checked.  The table ``recovery_report`` tells which are
+    damaged and which one was restored.  If none is intact, that is an
+    error and the fact stays as it is.  It is replaced only after the recovered
+    rows were written and counted.  Returns those, with their ``origin``.
+    """
+    day = F.col("snapshot_date")
+    checked = snapshots.check_backups(spark, store, schemas.FACT_ARTICLE).filter(day <= F.lit(snapshots.as_date(as_of)))
+    checked.write.parquet(f"{run_dir}/checked_backups")
+    checked = spark.read.schema(checked.schema).parquet(f"{run_dir}/checked_backups")
+    latest = checked.filter("intact").agg(F.max(day)).first()[0]
+    wh.overwrite(checked.withColumn("restored", F.coalesce(day == F.lit(latest), F.lit(False))), "recovery_report")
+    if latest is None:
+        raise snapshots.NoSnapshotError(f"no intact backup on or before {as_of}")
+
+    backup = snapshots.snapshot_of(snapshots.read_backups(spark, store, schemas.FACT_ARTICLE), latest).select(*W.FACT_COLUMNS)
+    parts = {"backup": backup, "replay": W.merge_new_articles(backup, items).select(*W.FACT_COLUMNS)}
+    for origin, rows in parts.items():
+        rows.write.parquet(f"{run_dir}/recovered/origin={origin}")
+    recovered = spark.read.parquet(f"{run_dir}/recovered")
+    expected = checked.filter(day == F.lit(latest)).first()["expected_rows"]
+    if recovered.filter("origin = 'backup'").count() != expected:
+        raise RuntimeError(f"the backup of {latest} changed while it was read")
+    wh.overwrite(W.clustered(recovered.drop("origin")), "fact_article", ["published_date"])
+    return recovered

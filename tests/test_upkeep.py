@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from presswire import schemas
+from presswire.operators import snapshots
 from presswire.operators import warehouse as W
 from presswire.plans import upkeep, warehouse
 from presswire.session import new_run_dir
@@ -77,6 +78,33 @@ def test_refreshing_day_by_day_equals_a_full_recount(spark, wh):
     assert {d for d, names in _files(wh, upkeep.TREND_TABLE).items() if names != files[d]} == {"day=2024-06-01"}
 
 
+def test_recovery_takes_the_latest_intact_backup(spark, wh):
+    """Made-up backups: one intact, one with a broken file, one with a changed row, one never finished."""
+    store, fact = f"{wh.root}/backups", [(i, 1, 1, _at("2025-01-01"), f"t{i}", None, f"u{i}", 5, None, None) for i in range(1, 5)]
+    rows = spark.createDataFrame(fact, schemas.FACT_ARTICLE)
+    for day in ("2025-01-02", "2025-01-03", "2025-01-04", "2025-01-05"):
+        snapshots.back_up(rows.coalesce(1), store, day)
+    (name,) = [f for f in os.listdir(f"{store}/snapshot_date=2025-01-03") if f.endswith(".parquet")]
+    with open(f"{store}/snapshot_date=2025-01-03/{name}", "r+b") as file:
+        file.truncate(100)
+    snapshots.write_snapshot(rows.withColumn("title", F.lit("changed")), store, "2025-01-04")
+    snapshots.write_snapshot(rows.limit(0), store, "2025-01-05")
+    items = spark.createDataFrame([(1, "articles", "new", u, None, None, "2025-01-09T00:00:00Z", _at("2025-01-09"), 1, 1) for u in ("u1", "u9", None)], ITEM)
+
+    warehouse.create_star_schema(wh)
+    wh.append(W.clustered(rows.limit(1)), "fact_article", ["published_date"])
+    with pytest.raises(snapshots.NoSnapshotError):
+        upkeep.recover_fact(spark, wh, store, items, "2025-01-01", f"{wh.root}/none")
+    assert wh.table("fact_article").count() == 1
+    got = upkeep.recover_fact(spark, wh, store, items, "2025-01-05", f"{wh.root}/all")
+    assert sorted((r.article_id, r.url, r.origin) for r in got.collect()) == [
+        *((i, f"u{i}", "backup") for i in range(1, 5)), (5, "u9", "replay")]
+    assert wh.table("fact_article").select(got.drop("origin").columns).exceptAll(got.drop("origin")).count() == 0
+    assert wh.table("fact_article").count() == 5
+    report = {r.snapshot_date.day: (r.found_rows, r.intact, r.restored) for r in wh.table("recovery_report").collect()}
+    assert report == {2: (4, True, True), 3: (0, False, False), 4: (4, False, False), 5: (0, False, False)}
+
+
 def test_a_source_held_twice_gives_one_fact_row(spark):
     new = spark.createDataFrame([("u", "Orbita", "NASA")], "url string, news_site string, title string")
     sources = spark.createDataFrame([(4, "orbita"), (3, "orbita")], "source_id long, name string")
