@@ -15,27 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from presswire import schemas
+from presswire.functions.jsontext import json_document, json_kind
 from presswire.operators.dedupe import first_per_key
 
 CONTENT_FEEDS = ("articles", "blogs", "reports")
 # NULL marker in staged CSV, so that NULL and '' stay apart.
 CSV_NULL = "\\N"
-_CORRUPT = "__corrupt"
 # Item fields are read as text: a value of another type doesn't make the page invalid.
-_ITEM_TEXT = StructType([StructField(f.name, StringType(), True) for f in schemas.FEED_ITEM.fields])
-_PAGE_PARSE = StructType([
-    StructField("next", StringType(), True),
-    StructField("results", ArrayType(_ITEM_TEXT, True), True),
-    StructField(_CORRUPT, StringType(), True),
-])
+_ITEMS = f"array<struct<{', '.join(f'{f.name}: string' for f in schemas.FEED_ITEM.fields)}>>"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the page body as a struct) and ``valid_json``."""
-    parsed = F.from_json("body", _PAGE_PARSE, {"columnNameOfCorruptRecord": _CORRUPT})
-    return pages.withColumn("parsed", parsed).withColumn(
-        "valid_json", F.col("body").isNotNull() & F.col(f"parsed.{_CORRUPT}").isNull()
-    )
+    """Add ``valid_json``, ``results`` (the items, NULL where one isn't an object) and ``next``, if it is text."""
+    return pages.withColumn("document", json_document(F.col("body"))).select(
+        "*", F.col("document").isNotNull().alias("valid_json"),
+        F.try_variant_get("document", "$.results", _ITEMS).alias("results"),
+        F.when(json_kind(F.col("document"), "$.next") == "STRING", F.try_variant_get("document", "$.next", "string")).alias("next"),
+    ).drop("document")
 
 
 def counted_attempts(pages: DataFrame) -> DataFrame:
@@ -63,10 +59,10 @@ def judge_pages(pages: DataFrame, feeds=CONTENT_FEEDS) -> DataFrame:
     reason = (
         F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string")))
         .when(~F.col("valid_json"), F.lit("invalid json"))
-        .when(F.coalesce(F.size("parsed.results"), F.lit(0)) <= 0, F.lit("empty results"))
+        .when(F.coalesce(F.size("results"), F.lit(0)) <= 0, F.lit("empty results"))
     )
     return counted.select(
-        "run_id", "feed", "page", F.col("parsed.results").alias("results"), reason.alias("reason")
+        "run_id", "feed", "page", "results", reason.alias("reason")
     )
 
 
@@ -139,8 +135,8 @@ def chain_gaps(pages: DataFrame) -> DataFrame:
     """
     ok = parse_pages(pages.filter(F.col("status") == 200))
     links = (
-        ok.filter(F.col("valid_json") & F.col("parsed.next").isNotNull())
-        .groupBy("run_id", "feed", F.col("parsed.next").alias("missing_url"))
+        ok.filter("next IS NOT NULL")
+        .groupBy("run_id", "feed", F.col("next").alias("missing_url"))
         .agg(F.min("page").alias("page"))
     )
     landed = pages.filter(F.col("status") == 200).select(
@@ -157,15 +153,18 @@ def read_feed_items(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_json(items: DataFrame, path: str) -> None:
-    """Write items as JSON lines, one folder per feed, replacing old output."""
-    cols = ["feed"] + [f.name for f in schemas.FEED_ITEM.fields]
-    items.select(*cols).write.mode("overwrite").partitionBy("feed").json(path)
+    """Write items as JSON lines, one folder per feed, replacing old output.
+
+    Folder names hold the feed in quotes, since an empty name would read as NULL.
+    """
+    folder = F.concat(F.lit('"'), F.col("feed"), F.lit('"')).alias("feed")
+    items.select(folder, *[f.name for f in schemas.FEED_ITEM.fields]).write.mode("overwrite").partitionBy("feed").json(path)
 
 
 def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
     """Read landed JSON back with the item schema; ``feed`` from folder names."""
     schema = StructType(schemas.FEED_ITEM.fields + [StructField("feed", StringType(), True)])
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(path).withColumn("feed", F.expr("substr(feed, 2, length(feed) - 2)"))
 
 
 def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

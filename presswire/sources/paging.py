@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire import schemas
+from presswire.sources.feeds import parse_pages
 
 Fetch = Callable[[str, int], tuple[int, "str | None"]]
 LANDED_SCHEMA = "feed string, page int, status int, attempts int, body string"
@@ -46,10 +46,10 @@ def _fetcher(fetch: Fetch, max_retries: int, wait_seconds: float):
 
 
 def _stops(landed: DataFrame) -> DataFrame:
-    """Per feed, the first page whose answer is not a page with results, and its status."""
-    parsed = F.from_json("body", schemas.PAGE_BODY)
-    ends = (F.col("status") != 200) | (F.coalesce(F.size(parsed["results"]), F.lit(0)) <= 0)
-    return landed.filter(ends).groupBy("feed").agg(F.min(F.struct("page", "status")).alias("stop"))
+    """Per feed, the first page whose answer is not a page with results, its status and whether it could be read."""
+    parsed = parse_pages(landed)
+    ends = (F.col("status") != 200) | (F.coalesce(F.size("results"), F.lit(0)) <= 0)
+    return parsed.filter(ends).groupBy("feed").agg(F.min(F.struct("page", "status", "valid_json")).alias("stop"))
 
 
 def read_paged_feed(spark: SparkSession, feeds: Sequence[str], fetch: Fetch, landing: str,
@@ -59,7 +59,7 @@ def read_paged_feed(spark: SparkSession, feeds: Sequence[str], fetch: Fetch, lan
 
     Returns the landed pages before each feed's stop, as
     ``(feed, page, status, attempts, body)``; everything fetched is kept in
-    ``landing``.  A server error, or a rate limit that outlasts the retries,
+    ``landing``.  A damaged page, a server error, or a rate limit that outlasts the retries,
     raises an error naming feed and page.  A feed that never stops within ``max_pages`` raises.
     """
     start = {f: 1 for f in feeds}
@@ -78,6 +78,8 @@ def read_paged_feed(spark: SparkSession, feeds: Sequence[str], fetch: Fetch, lan
         for row in _stops(round_pages).collect():
             if row.stop.status not in (200, 404):
                 raise RuntimeError(f"feed {row.feed} failed on page {row.stop.page} with status {row.stop.status}")
+            if row.stop.status == 200 and not row.stop.valid_json:
+                raise RuntimeError(f"feed {row.feed} sent a damaged page {row.stop.page}")
             stop[row.feed] = row.stop.page
         for f in open_feeds:
             start[f] += size

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from presswire import schemas
 from presswire.functions import rules as R
+from presswire.functions.jsontext import json_document, json_kind
 from presswire.functions.text import name_spans
 from presswire.functions.timecols import parse_timestamp
 
@@ -48,16 +49,9 @@ def decode(messages: DataFrame) -> DataFrame:
     A payload is corrupt when it is not valid UTF-8 JSON, or lacks a text
     endpoint or an object ``data``; then endpoint and route are NULL.
     """
-    def kind(field: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(wrapped, f"$.message.{field}", "variant"))
-
     text = F.col("payload").cast("string")
-    valid_utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    # The last field is read only if nothing but the message comes before it.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"message":'), F.when(valid_utf8, text), F.lit(',"whole":true}')))
-    ok = F.coalesce(
-        F.try_variant_get(wrapped, "$.whole", "boolean")
-        & (kind("endpoint") == "STRING") & kind("data").startswith("OBJECT"), F.lit(False))
+    document = json_document(F.when(F.is_valid_utf8(text), text))
+    ok = F.coalesce((json_kind(document, "$.endpoint") == "STRING") & json_kind(document, "$.data").startswith("OBJECT"), F.lit(False))
     env = F.from_json(F.when(ok, text), schemas.MESSAGE_ENVELOPE)
     return messages.select(
         "message_id", "publish_time",

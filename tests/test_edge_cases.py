@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import functions as F
 
+from presswire import schemas
 from presswire.functions import rules as R
 from presswire.functions.text import name_spans, whitespace_terms, with_frequent_keywords
 from presswire.functions.timecols import parse_timestamp, parse_timestamp_seconds
@@ -338,3 +339,22 @@ def test_names_of_several_words_are_found_whole(spark):
 def test_name_spans_start_at_words(spark):
     text = spark.createDataFrame([("the iPhone and McDonald of eBay Inc, NASA Marte",)], "t string")
     assert text.select(name_spans(F.col("t"))).first()[0] == ["McDonald", "Inc", "NASA Marte"]
+
+
+def test_page_bodies_are_judged_as_whole_json(spark):
+    """Made-up bodies: text after the object, an item that is no object, cut off, and a number as link."""
+    bodies = ['{"results": [{"id": 1}]} x', '{"next": "u", "results": [{"id": 1, "title": "a"}, "text", {"id": "2"}]}', '{"results": [', "{},{}",
+              ' {"next": 5, "results": []}\n', None]
+    pages = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "page int, body string")
+    got = {r.page: (r.valid_json, r.results and [i and (i.id, i.title) for i in r.results], r.next) for r in feeds.parse_pages(pages).collect()}
+    assert got == {0: (False, None, None), 1: (True, [("1", "a"), None, ("2", None)], "u"), 2: (False, None, None), 3: (False, None, None),
+                   4: (True, [], None), 5: (False, None, None)}
+
+
+def test_landed_feeds_keep_empty_and_missing_names(spark, tmp_path):
+    rows = [(1, f) for f in ("", None, "articles", 'a "b"/c')]
+    items = spark.createDataFrame(rows, "id long, feed string").selectExpr(
+        "*", *[f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in schemas.FEED_ITEM.fields if f.name != "id"])
+    feeds.land_json(items, str(tmp_path / "raw"))
+    back = feeds.read_landed_json(spark, str(tmp_path / "raw"))
+    assert sorted(map(repr, (r.feed for r in back.collect()))) == sorted(repr(f) for _, f in rows)

@@ -57,3 +57,12 @@ def test_reader_reports_a_failing_page(spark, tmp_path):
 
     with pytest.raises(RuntimeError, match="articles failed on page 2"):
         read_paged_feed(spark, ["articles"], fetch, str(tmp_path / "landing"), first_round=2)
+
+
+def test_a_damaged_page_is_an_error_and_not_the_end(spark, tmp_path):
+    """Made-up pages: the second was cut off on the way."""
+    folder = str(tmp_path / "pages")
+    os.mkdir(folder)
+    fetch = FilePages(folder, {("articles", 1): _page([1]), ("articles", 2): _page([2])[:-4], ("articles", 3): _page([3])}, set())
+    with pytest.raises(RuntimeError, match="damaged page 2"):
+        read_paged_feed(spark, ["articles"], fetch, str(tmp_path / "landing"), wait_seconds=0)
