@@ -11,16 +11,6 @@ def _hex_bits(digest: Column, start: int) -> Column:
     return F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint")
 
 
-def stable_key(*cols: Column) -> Column:
-    """A 60-bit key from ``md5`` of the natural key: same input, same key.
-
-    It does not depend on partitioning or on the order of rows, so a
-    re-run or a retried task reproduces it.  Collisions are possible at
-    very large counts; loads still anti-join on the natural key itself.
-    """
-    return _hex_bits(F.md5(F.concat_ws("\u0001", *[c.cast("string") for c in cols])), 1)
-
-
 def placeholder_metric(natural_key: Column, modulus: int, salt: str) -> Column:
     """A value in ``0..modulus-1`` that is a function of the key alone.
 

@@ -26,7 +26,8 @@ def possible_matches(known: DataFrame, new: DataFrame, keys: Sequence[str]) -> D
     """Rows of ``known`` that may have the ``keys`` of a row of ``new``.
 
     ``known`` may be far larger than ``new``.  It is narrowed where it lies, by the
-    hashes of the new keys, so that a join only shuffles what may match.
+    hashes of the new keys, so that a join only shuffles what may match.  The
+    keys must have the same types on both sides.
     """
     hashes = bounded_broadcast(new.select(F.xxhash64(*keys).alias("__hash")).distinct())
     return known.withColumn("__hash", F.xxhash64(*keys)).join(hashes, "__hash", "left_semi").drop("__hash")

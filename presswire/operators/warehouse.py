@@ -156,20 +156,32 @@ def with_publication_day(fact: DataFrame) -> DataFrame:
     return fact.withColumn("published_date", F.to_date("published_at"))
 
 
+def interleaved(keys: Sequence[str], bits: int = 20) -> Column:
+    """A number whose bits take turns between the keys' low ``bits``.
+
+    Rows ordered by it are near each other in every key, not only in the
+    first, so file statistics help to filter by any of them.  NULL counts as 0.
+    """
+    low = [F.coalesce(F.col(k), F.lit(0)) for k in keys]
+    turns = [(key, bit, bit * len(keys) + place) for bit in range(bits) for place, key in enumerate(reversed(low))]
+    return sum((F.shiftleft(F.getbit(key, F.lit(bit)).cast("bigint"), place) for key, bit, place in turns), F.lit(0))
+
+
 def clustered(fact: DataFrame, cluster_by: Sequence[str] = ("source_id", "topic_id"),
               tiebreak: str = "article_id") -> DataFrame:
-    """Rows range-partitioned by (day, keys) and sorted within each task.
+    """Rows range-partitioned by day and keys and sorted within each task.
 
     Range partitioning samples the keys, so a day holding a third of all
     rows is split over several tasks by source and topic instead of landing
     in one; the unique ``tiebreak`` column splits even a single hot
-    (day, source, topic) group.  Each task still writes few day folders,
-    and the sort makes Parquet min/max statistics useful for source and
-    topic filters.
+    (day, source, topic) group.  Each task still writes few day folders.
+    Source and topic take turns in the order (``interleaved``), so that
+    Parquet's min/max statistics serve filters on either.
     """
-    dated = with_publication_day(fact)
-    keys = ["published_date", *cluster_by] + ([tiebreak] if tiebreak in fact.columns else [])
-    return dated.repartitionByRange(*keys).sortWithinPartitions("published_date", *cluster_by)
+    dated = with_publication_day(fact).withColumn("__place", interleaved(cluster_by))
+    keys = ["published_date", "__place", *cluster_by]
+    split = keys + ([tiebreak] if tiebreak in fact.columns else [])
+    return dated.repartitionByRange(*split).sortWithinPartitions(*keys).drop("__place")
 
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_ARTICLE.fields]

@@ -21,7 +21,9 @@ from presswire.plans.common import AS_OF, table
 from presswire.plans.warehouse import seed_warehouse
 from presswire.session import new_run_dir
 from presswire.sources.daystore import DayStore
+from presswire.sources.keyregistry import KeyRegistry
 from presswire.sources.tables import Warehouse
+from presswire.streaming.messages import CONTENT_ROUTES, decode, item_fields
 
 
 def repair_keys(spark: SparkSession, wh: Warehouse, items: DataFrame, run_dir: str) -> DataFrame:
@@ -120,3 +122,27 @@ def recover_fact(spark: SparkSession, wh: Warehouse, store: str, items: DataFram
         raise RuntimeError(f"the backup of {latest} changed while it was read")
     wh.overwrite(W.clustered(recovered.drop("origin")), "fact_article", ["published_date"])
     return recovered
+
+
+def article_presence(items: DataFrame, messages: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per url, its rows in the feeds and in the fact, and its distinct messages."""
+    decoded = decode(messages).filter(~F.col("corrupt") & F.col("route").isin(*CONTENT_ROUTES))
+    sent = item_fields(decoded).select("url", "message_id").distinct()
+    counts = ["feed_rows", "messages", "fact_rows"]
+    seen = [rows.select("url", *[F.lit(int(c == name)).alias(c) for c in counts])
+            for name, rows in zip(counts, (items, sent, fact))]
+    return seen[0].union(seen[1]).union(seen[2]).filter("url IS NOT NULL").groupBy("url").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def reconcile_article_stores(spark: SparkSession, data_dir: str, registry: str | None = None) -> DataFrame:
+    """How often each article is in the feeds, the message stream and the fact, under its stable key.
+
+    ``registry`` is the folder of the keys given out so far, by default a new one.
+    """
+    run = new_run_dir(spark, "reconcile_article_stores")
+    found = article_presence(*(table(spark, data_dir, name) for name in ("feed_items", "feed_messages", "article_facts")))
+    found.write.parquet(f"{run}/presence")
+    urls = spark.read.schema(found.schema).parquet(f"{run}/presence")
+    keys = KeyRegistry(spark, registry or f"{run}/article_keys").register(urls.select(F.col("url").alias("name")))
+    return urls.join(keys.withColumnRenamed("name", "url"), "url").select(
+        F.col("key").alias("article_key"), "url", "feed_rows", "messages", "fact_rows")

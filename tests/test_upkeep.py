@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from presswire.operators import snapshots
 from presswire.operators import warehouse as W
 from presswire.plans import upkeep, warehouse
 from presswire.session import new_run_dir
+from presswire.sources.keyregistry import KeyRegistry
 from presswire.sources.tables import Warehouse
+from tests.duckcheck import duck
 
 ITEM = "id long, feed string, title string, url string, news_site string, summary string, published_at string, landed_at timestamp, page int, pos int"
 
@@ -110,3 +113,43 @@ def test_a_source_held_twice_gives_one_fact_row(spark):
     sources = spark.createDataFrame([(4, "orbita"), (3, "orbita")], "source_id long, name string")
     topics = spark.createDataFrame([(2, "Ciencia"), (8, "Ciencia")], "topic_id long, name string")
     assert [(r.source_id, r.topic_id) for r in W.resolve_keys(new, sources, topics).collect()] == [(3, 2)]
+
+
+def test_keys_are_stable_and_collisions_are_settled(spark, tmp_path):
+    """Made-up names; the second registry hashes them all to the same few keys."""
+    def named(*names):
+        return spark.createDataFrame([(n,) for n in names], "name string")
+
+    plain = KeyRegistry(spark, f"{tmp_path}/plain").register(named("a", "b", None, "a")).collect()
+    other = KeyRegistry(spark, f"{tmp_path}/other").register(named("z", "b", "c")).collect()
+    assert {r.key for r in plain if r.name == "b"} == {r.key for r in other if r.name == "b"} and len(plain) == 2
+
+    narrow = KeyRegistry(spark, f"{tmp_path}/narrow", lambda name, attempt: F.length(name) * 10 + attempt)
+    first = {r.name: r.key for r in narrow.register(named("aa", "bb")).collect()}
+    second = {r.name: r.key for r in narrow.register(named("a0", "bb", "aa", "ccc")).collect()}
+    assert first == {"aa": 20, "bb": 21} and second == {**first, "a0": 22, "ccc": 30}
+
+
+def test_reconciled_counts_and_keys(spark, sf0001):
+    got = upkeep.reconcile_article_stores(spark, sf0001)
+    assert got.count() == got.select("article_key").distinct().count() == got.select("url").distinct().count()
+    want = duck(sf0001).execute("""
+        WITH m AS (SELECT DISTINCT message_id, try(decode(payload)) AS t FROM feed_messages),
+        u AS (SELECT url, 1 AS f, 0 AS m, 0 AS a FROM feed_items UNION ALL SELECT url, 0, 0, 1 FROM article_facts
+              UNION ALL SELECT json_extract_string(t, '$.data.url'), 0, 1, 0 FROM m
+              WHERE json_valid(t) AND trim(json_extract_string(t, '$.endpoint'), '/') IN ('articles', 'blogs', 'reports'))
+        SELECT url, sum(f), sum(m), sum(a) FROM u WHERE url IS NOT NULL GROUP BY 1""").fetchall()
+    assert sorted(tuple(r)[1:] for r in got.collect()) == sorted((u, int(f), int(m), int(a)) for u, f, m, a in want)
+
+
+def test_statistics_serve_filters_on_either_key(spark, tmp_path):
+    """Made-up rows of one day, in small row groups."""
+    rows = spark.range(40_000).selectExpr("id article_id", "id * 7919 % 64 source_id", "id * 104729 % 61 topic_id",
+                                          "timestamp '2025-01-01' published_at")
+    W.clustered(rows).coalesce(1).write.option("parquet.block.size", 4096).option("parquet.page.size.row.check.min", 100).parquet(str(tmp_path / "f"))
+    (path,) = (tmp_path / "f").glob("*.parquet")
+    meta = pq.ParquetFile(path).metadata
+    names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+    for key in ("source_id", "topic_id"):
+        stats = [meta.row_group(g).column(names.index(key)).statistics for g in range(meta.num_row_groups)]
+        assert len(stats) > 20 and sum(s.min <= 33 <= s.max for s in stats) < 0.35 * len(stats)
