@@ -2,20 +2,21 @@
 
 A page is a list of text blocks, each under a path of tags from the root.
 Blocks of one kind share a path: all paragraphs of an article, all links of a
-menu.  Per path the text length and the punctuation are summed.  Each path's
-score is smoothed with those of the paths beside it, so a short heading
-profits from the paragraphs it belongs to.  Both ratios are fused, and paths
-that reach a share of the best score are content.  So is everything else in
-the article, or in the element that holds the best path's text, however short.
-
-Parts that their tags or class names mark as page furniture take no part,
-unless they hold most of the page's text.
+menu.  Per path, the text outside links and its punctuation are summed and fused
+to a ratio of the best path's.  The ratio is smoothed: paths beside the best one, or within
+the element that gathers its text, share its score, so a heading or a short list
+profits from the paragraphs it belongs to.  Paths that reach a share of the best score are content.
+
+Names never decide alone.  Elements and class names that mark page furniture
+lower the scores below them, and an article element raises them.  Everything takes one
+pass over the elements, however deep they are nested.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -31,66 +32,112 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SILENT = frozenset("head script style noscript template iframe object svg canvas button select textarea video audio "
                    "map".split())
 #: Elements that rarely do.
-FURNITURE = frozenset("nav footer aside form dialog menu".split())
+FURNITURE = frozenset("nav footer aside form dialog menu header".split())
 #: Words in a class, id or role that mark page furniture.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent "
                   "notice notices gdpr popup modal overlay newsletter subscribe signup nav navbar navigation menu "
                   "breadcrumb breadcrumbs sidebar aside widget footer header masthead comment comments reply replies "
                   "respond disqus share sharing social related recommended recommendations search login pagination "
                   "pager tags hidden complementary contentinfo toolbar".split())
+#: Words that may stand beside a mark.  Any other word makes the name mean something else.
+PLAIN = frozenset("article articles area bar block bottom box btn buttons center col column container content div entry "
+                  "footer form global group icons inner item items left links list main outer page panel post posts "
+                  "right row section site slot stories story text thread title top unit wrap wrapper".split())
 #: Marks and elements that may also stand around a whole article.
-WRAPPERS = frozenset("form sidebar header widget hidden overlay modal notice notices".split())
-#: Marks that mean an article's own header beside one of the words after them.
-HEADERS, OWN = frozenset(("header", "masthead")), frozenset("article content entry page post story title".split())
-#: First words of class names that tell what else the page has, as in "has-sidebar".
-LAYOUT = frozenset(("has", "no", "with", "without"))
+WRAPPERS = frozenset("form header masthead sidebar widget hidden overlay modal notice notices".split())
+#: Words that make a header the article's own.
+OWN = frozenset("article content entry post story title".split())
 ARTICLE = frozenset(("article", "main"))
 #: Open elements that a new one closes, and where the search for them ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
           "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+PARAGRAPH = ({"p"}, {"article", "body", "div", "td", "li", "blockquote", "section"})
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟।]")
+#: Punctuation marks per character that any running text has, so that a few don't outweigh an article without them.
+LEAST_MARKS = 0.01
 #: Share of the best path's score that makes a path content.
 THRESHOLD = 0.1
-#: How much of its neighbours' score a path gets.
+#: Share of the best score that a path gets from being beside it.
 SMOOTHING = 0.5
-#: Share of the best path's text that the content element holds.
+#: Share of the best path's text that the gathering element holds.
 GATHERED = 0.9
+#: What page furniture and an article do to the scores below them.
+LOWERED, RAISED = 0.001, 10.0
+
+_word = "|".join(sorted(MARKS | PLAIN, key=len, reverse=True))
+_NAME = re.compile(rf"(?:({_word})[^a-z]*+)++")
+
+
+@lru_cache(1 << 14)
+def marks_of(name: str) -> frozenset[str]:
+    """Marks in a class name or id that has no words but marks and plain ones, such as ``adsbox``."""
+    low = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name[:200]).lower().lstrip("-_")
+    if not _NAME.fullmatch(low):
+        return frozenset()
+    words = frozenset(re.findall(_word, low))
+    marks = words & MARKS
+    return marks - {"header", "masthead"} if words & OWN else marks
+
+
+class _Element(NamedTuple):
+    tag: str
+    parent: int
+    #: Whether it is marked as furniture, and whether that may stand around an article.
+    marked: bool
+    wrapper: bool
 
 
 class _Block(NamedTuple):
-    path: tuple[str, ...]
     text: str
-    #: Numbers of the elements around the text, from the root.
-    inside: tuple[int, ...]
+    #: The innermost element around the text.
+    element: int
     #: Characters outside links.
     plain: int
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks and the numbers of the elements marked as furniture."""
+    """Collects the elements of a page and its text blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.parts: list[str] = []
+        self.elements = [_Element("", 0, False, False)]
+        self.open = [0]
+        self.count: Counter[str] = Counter()
         self.blocks: list[_Block] = []
-        self.marked: dict[int, bool] = {}  # whether the mark may stand around an article
-        self.skipping = self.linked = self.elements = 0
+        self.parts: list[str] = []
+        self.linked = 0
+        #: Text before each open inline element that is marked; it goes on after it.
+        self.aside: dict[int, tuple[list[str], int]] = {}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(_Block(tuple(tag for tag, _, _ in self.open if tag not in INLINE), text,
-                                      tuple(number for _, _, number in self.open), max(len(text) - self.linked, 0)))
+            at = next((e for e in reversed(self.open) if self.elements[e].tag not in INLINE or self.elements[e].marked), 0)
+            self.blocks.append(_Block(text, at, max(len(text) - self.linked, 0)))
         self.parts, self.linked = [], 0
 
-    def pop(self, n: int) -> None:
+    def close_to(self, n: int) -> None:
         """Close open elements down to the first ``n``."""
-        if any(tag not in INLINE for tag, _, _ in self.open[n:]):
-            self.end_block()
-        self.skipping -= sum(skipped for _, skipped, _ in self.open[n:])
-        del self.open[n:]
+        while len(self.open) > n:
+            number = self.open[-1]
+            tag = self.elements[number].tag
+            if tag not in INLINE or number in self.aside:
+                self.end_block()
+            self.open.pop()
+            self.count[tag] -= 1
+            if number in self.aside:
+                self.parts, self.linked = self.aside.pop(number)
+
+    def close_before(self, tag: str) -> None:
+        """Close what a new ``tag`` ends, such as the list item before it."""
+        inner, outer = CLOSES.get(tag, PARAGRAPH)
+        if any(self.count[t] for t in inner):
+            for at in range(len(self.open) - 1, 0, -1):
+                if self.elements[self.open[at]].tag in inner:
+                    return self.close_to(at)
+                if self.elements[self.open[at]].tag in outer:
+                    return None
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
@@ -101,114 +148,115 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-            inner, outer = CLOSES.get(tag, ({"p"}, {"article", "body", "div", "td", "li", "blockquote", "section"}))
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in inner:
-                    self.pop(at)
-                    break
-                if self.open[at][0] in outer:
-                    break
-        in_article = any(t in ARTICLE for t, _, _ in self.open)
-        names = [re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-                 for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
-        words = {word for name in names if name[0] not in LAYOUT for word in name}
-        marks = words & MARKS
-        own_header = in_article or bool(words & OWN)
-        if own_header:
-            marks -= HEADERS
-        self.elements += 1
-        if tag not in ("html", "body", *ARTICLE) and (
-                tag in FURNITURE or tag == "header" and not own_header or marks
-                or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)):
-            self.marked[self.elements] = tag not in FURNITURE - WRAPPERS and tag != "header" and marks <= WRAPPERS
-        self.open.append((tag, tag in SILENT, self.elements))
-        self.skipping += tag in SILENT
+            self.close_before(tag)
+        names = [name for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
+        marks = frozenset().union(*map(marks_of, names)) | {tag} & FURNITURE
+        if self.count["article"] or self.count["main"] or any(OWN & set(re.split("[^a-z]+", name.lower())) for name in names):
+            marks -= {"header", "masthead"}
+        if any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
+            marks |= {"hidden"}
+        marked = bool(marks) and tag not in ("html", "body", *ARTICLE)
+        self.elements.append(_Element(tag, self.open[-1], marked, marks <= WRAPPERS))
+        self.open.append(len(self.elements) - 1)
+        self.count[tag] += 1
+        if marked and tag in INLINE:
+            self.aside[self.open[-1]] = (self.parts, self.linked)
+            self.parts, self.linked = [], 0
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.pop(at)
-                return
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                return
+        if self.count[tag]:
+            for at in range(len(self.open) - 1, 0, -1):
+                open_tag = self.elements[self.open[at]].tag
+                if open_tag == tag:
+                    return self.close_to(at)
+                if tag in INLINE and open_tag not in INLINE:
+                    return None
 
     def handle_data(self, data):
-        if not self.skipping:
+        if not any(self.count[tag] for tag in SILENT):
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if self.count["a"]:
                 self.linked += len(data)
 
 
-def _without_furniture(blocks: list[_Block], marked: dict[int, bool]) -> list[_Block]:
-    """Blocks outside marked elements, and in those that hold most of the page's text.
-
-    Comments or a footer may be longer than the article.  So they and their
-    like count only if no article and hardly any other text is there.
-    """
-    size: dict[int, int] = defaultdict(int)
-    unmarked, article = 0, False
-    for block in blocks:
-        around = [number for number in block.inside if number in marked]
-        if not around:
-            unmarked += block.plain
-            article |= not ARTICLE.isdisjoint(block.path)
-        for number in around:
-            size[number] += block.plain
-    total = sum(block.plain for block in blocks)
-    furniture = {number for number, wrapper in marked.items()
-                 if 2 * size[number] <= total or not wrapper and (article or 4 * unmarked >= size[number])}
-    return [block for block in blocks if furniture.isdisjoint(block.inside)]
-
-
-def _content_element(blocks: list[_Block], best: tuple[str, ...]) -> int:
-    """The innermost element with nearly all text of path ``best``; 0 if there is none."""
-    size: dict[int, int] = defaultdict(int)
+def _sums(elements: list[_Element], blocks: list[_Block], size) -> list[int]:
+    """Per element, the sum of ``size(block)`` over all blocks inside it."""
+    total = [0] * len(elements)
     for block in blocks:
-        if block.path == best:
-            for number in block.inside:
-                size[number] += len(block.text)
-    return max((number for number in size if size[number] >= GATHERED * max(size.values())), default=0)
+        total[block.element] += size(block)
+    for number in range(len(elements) - 1, 0, -1):
+        total[elements[number].parent] += total[number]
+    return total
+
 
+def _paths(elements: list[_Element], blocks: list[_Block]) -> tuple[list[int], list[int], list[float], list[bool]]:
+    """Number of each element's tag path, and per path the one above, its weight and whether it is in an article.
 
-def main_text(html: str) -> str:
+    The weight is what names do to a path's score.
+
+    A mark that may stand around an article doesn't count if most of the page's text is inside.
+    """
+    plain = _sums(elements, blocks, lambda b: b.plain)
+    path, above, weights, in_article = [0] * len(elements), [-1], [1.0], [False]
+    known: dict[tuple[int, str, bool], int] = {}
+    for number, (tag, parent, marked, wrapper) in enumerate(elements[1:], 1):
+        up = path[parent]
+        marked = marked and not (wrapper and 2 * plain[number] > plain[0])
+        if tag in INLINE and not marked:
+            path[number] = up
+            continue
+        path[number] = known.setdefault((up, tag, marked), len(weights))
+        if path[number] == len(weights):
+            above.append(up)
+            raised = tag in ARTICLE and not in_article[up]
+            weights.append(max(weights[up] * (LOWERED if marked else 1) * (RAISED if raised else 1), 1e-30))
+            in_article.append(in_article[up] or tag in ARTICLE)
+    return path, above, weights, in_article
+
+
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of a page, one per line; empty if there are none."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = _without_furniture(parser.blocks, parser.marked)
-    articles = [b for b in blocks if not ARTICLE.isdisjoint(b.path)]
-    if 2 * sum(b.plain for b in articles) >= sum(b.plain for b in blocks) and articles:
-        blocks = articles
-    length: dict[tuple[str, ...], int] = defaultdict(int)
-    marks: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text, _, _ in blocks:
-        length[path] += len(text)
-        marks[path] += len(PUNCTUATION.findall(text))
-    if not length:
+    elements, blocks = parser.elements, parser.blocks
+    path, above, weights, in_article = _paths(elements, blocks)
+    plain, marks, length = defaultdict(float), defaultdict(float), defaultdict(int)
+    for text, element, outside_links in blocks:
+        p = path[element]
+        length[p] += len(text)
+        plain[p] += outside_links * weights[p]
+        marks[p] += len(PUNCTUATION.findall(text)) * weights[p] * outside_links / len(text)
+    if not blocks or not any(plain.values()):
         return ""
-    most, most_marks = max(length.values()), max(1, *marks.values())
-    score = {path: (length[path] / most + marks[path] / most_marks) / 2 for path in length}
-    around: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, value in score.items():
-        for depth in range(1, len(path) + 1):
-            around[path[:depth]] = max(around[path[:depth]], value)
-    smooth = {path: value + SMOOTHING * around[path[:-1] or path] for path, value in score.items()}
-    bar = THRESHOLD * max(smooth.values())
-    content = _content_element(blocks, max(smooth, key=smooth.get))
-
-    def belongs(block: _Block) -> bool:
-        if blocks is articles and "article" in block.path:
-            return True
-        return content in block.inside and (blocks is articles or 2 * block.plain >= len(block.text))
-
-    return "\n".join(b.text for b in blocks if smooth[b.path] >= bar or belongs(b))
-
-
-def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    most = max(plain.values())
+    most_marks = max(*marks.values(), most * LEAST_MARKS)
+    ratio = {p: (plain[p] / most + marks[p] / most_marks) / 2 for p in plain}
+    best = max(ratio, key=ratio.get)
+
+    of_best = _sums(elements, blocks, lambda b: b.plain * (path[b.element] == best))
+    gathers = max(number for number, size in enumerate(of_best) if size >= GATHERED * of_best[0])
+    inside = [number == gathers for number in range(len(elements))]
+    for number in range(1, len(elements)):
+        inside[number] |= inside[elements[number].parent]
+
+    def score(block: _Block) -> float:
+        p = path[block.element]
+        beside = inside[block.element] or above[p] == above[best] or in_article[p] and in_article[best]
+        # In an article links are text too; elsewhere lists of links are menus.
+        share = 1.0 if in_article[p] else plain[p] / weights[p] / length[p]
+        return ratio[p] + SMOOTHING * beside * share * min(weights[p] / weights[best], 1)
+
+    scores = [score(block) for block in blocks]
+    bar = threshold * max(scores)
+    return "\n".join(block.text for block, value in zip(blocks, scores) if value >= bar)
+
+
+def extract_pages(pages: DataFrame, html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Replace ``html_col`` by ``text``, the main text, and its length ``n_chars``.
 
     A null or empty page has an empty text.  The other columns stay, except
@@ -216,10 +264,10 @@ def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """
     @F.pandas_udf("string")
     def extract(html):
-        return html.map(lambda page: main_text(page) if isinstance(page, str) else "").astype(object)
+        return html.map(lambda page: main_text(page, threshold) if isinstance(page, str) else "").astype(object)
 
-    return (pages.withColumn("text", extract(F.col(html_col))).drop(html_col)
-            .withColumn("n_chars", F.char_length("text").cast("long")))
+    others = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in (html_col.lower(), "text", "n_chars")]
+    return pages.select(*others, extract(F.col(html_col)).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

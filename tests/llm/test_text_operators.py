@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -110,3 +111,27 @@ def test_page_text_keeps_marked_parts_with_most_of_the_text():
     assert pages.main_text(teaser).count("main text") == 200
     discussed = f"<body><article><p>Short, but the article.</p></article><div id='comments'>{LONG}</div></body>"
     assert "Short, but the article." in pages.main_text(discussed)
+
+
+def test_path_scores_choose_the_text():
+    """Made-up article with comments, adverts and parts whose names only look like furniture."""
+    comments = f"<div class='commentlist'>{LONG.replace('main', 'readers')}</div>"
+    parts = ("<p>Some <span class='ad'>Buy now.</span>thing.</p><div class='adsbox'>An advert, with marks.</div>"
+             "<div class='search-and-rescue'><p>Rescued.</p></div><div class='social-policy'>Agreed.</div>")
+    page = f"<body><nav><a href='/'>Menu</a></nav><article><h1>Title</h1>{LONG}{parts}{comments}</article><div>Other, site text.</div></body>"
+    lines = pages.main_text(page).split("\n")
+    assert lines[0] == "Title" and lines[-3:] == ["Some thing.", "Rescued.", "Agreed."] and len(lines) == 44
+    everything, little = pages.main_text(page, 0).split("\n"), pages.main_text(page, 0.99).split("\n")
+    assert "Menu" in everything and "Other, site text." in everything and "Title" not in little and len(little) == 41
+
+
+def test_page_text_takes_linear_time_in_depth():
+    for part in ("<div>", "<center>", "<span class='ad'>", "<b>", "<li>", "</section><div>"):
+        start = time.perf_counter()
+        assert pages.main_text(f"<body>{part * 10_000}Text.") == "Text."
+        assert time.perf_counter() - start < 1
+
+
+def test_page_columns_may_have_the_names_of_results(spark):
+    table = spark.createDataFrame([("<p>A.</p>", 5, "kept"), (None, 6, None)], "text string, n_chars int, url string")
+    assert [tuple(r) for r in pages.extract_pages(table, "text").select("url", "text", "n_chars").collect()] == [("kept", "A.", 2), (None, "", 0)]
