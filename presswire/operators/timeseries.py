@@ -96,14 +96,12 @@ def spikes(counts: DataFrame, keys: Sequence[str], first_day: Column, days: int
     threshold, so only non-zero days are candidates.  The variance uses
     exact integer sums: (days·Σn² - (Σn)²) / (days·(days-1)).
     """
-    shifts = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("__h")
-    contrib = counts.select(*keys, F.col("n"), F.col("day"), shifts).select(
-        *keys, F.date_add("day", F.col("__h")).alias("day"), "n"
-    )
-    base = contrib.groupBy(*keys, "day").agg(
-        F.sum("n").alias("__s"), F.sum(F.col("n") * F.col("n")).alias("__q")
-    )
-    cand = counts.filter((F.col("n") >= min_count) & (F.col("day") >= F.date_add(first_day, days)))
+    # Each count reaches its own day and the ``days`` after it, so all are grouped once.
+    shifted = counts.select(*keys, "n", "day", first_day.alias("__first"), F.explode(F.sequence(F.lit(0), F.lit(days))).alias("__h"))
+    own, before = F.when(F.col("__h") == 0, F.col("n")), F.when(F.col("__h") > 0, F.col("n"))
+    judged = shifted.groupBy(*keys, F.date_add("day", F.col("__h")).alias("day")).agg(
+        F.max(own).alias("n"), F.sum(before).alias("__s"), F.sum(before * before).alias("__q"), F.max("__first").alias("__first")
+    ).filter((F.col("n") >= min_count) & (F.col("day") >= F.date_add("__first", days)))
     d = float(days)
     s = F.coalesce(F.col("__s"), F.lit(0)).cast("double")
     q = F.coalesce(F.col("__q"), F.lit(0)).cast("double")
@@ -111,7 +109,6 @@ def spikes(counts: DataFrame, keys: Sequence[str], first_day: Column, days: int
     var = (F.lit(d) * q - s * s) / F.lit(d * (d - 1))
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
     return (
-        cand.join(base, [*keys, "day"], "left")
-        .select(*keys, "day", "n", mean.alias("baseline_mean"), std.alias("baseline_std"))
+        judged.select(*keys, "day", "n", mean.alias("baseline_mean"), std.alias("baseline_std"))
         .filter(F.col("n") > F.col("baseline_mean") + F.lit(k) * F.col("baseline_std"))
     )

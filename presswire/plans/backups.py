@@ -5,26 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswire.functions import rules as R
-from presswire.operators import reports, snapshots
+from presswire.operators import articles, snapshots
 from presswire.plans.common import AS_OF, table
 from presswire.session import new_run_dir, use_utc
 from presswire.sources import feeds
 
 
 def todays_reports(fact: DataFrame) -> DataFrame:
-    """The three report tables over the fact as (report, name, mention_count)."""
-    topics = reports.category_counts(fact).select(
-        F.lit("topic_trends").alias("report"), F.col("category").alias("name"),
-        F.col("article_count").alias("mention_count"),
-    )
-    companies = reports.mention_counts(fact, R.COMPANIES, "name").select(
-        F.lit("company_mentions").alias("report"), "name", "mention_count"
-    )
-    places = reports.mention_counts(fact, R.PLACES, "name").select(
-        F.lit("place_mentions").alias("report"), "name", "mention_count"
-    )
-    return topics.unionByName(companies).unionByName(places)
+    """The three report tables over the fact as (report, name, mention_count), in one pass."""
+    return articles.mention_reports(articles.analyze(fact))
 
 
 def snapshot_reports_into(spark: SparkSession, fact: DataFrame, store: str, day: str) -> DataFrame:
