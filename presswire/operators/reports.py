@@ -251,3 +251,17 @@ def classify_articles(fact: DataFrame) -> DataFrame:
         R.theme(F.col("title")).alias("theme"),
         R.section(F.col("summary")).alias("section"),
     )
+
+
+def dashboard_totals(fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
+    """Articles, visits and shares for every choice of month, source and topic filters.
+
+    A filter that isn't set is NULL.  The fact is first reduced to one row per
+    month and pair of keys; only these rows are joined and multiplied by the
+    eight choices.
+    """
+    totals = {"article_count": F.count(F.lit(1)), "total_visits": F.sum("visits"), "total_shares": F.sum("shares")}
+    reduced = fact.groupBy(month_label(F.col("published_at")).alias("month"), "source_id", "topic_id").agg(
+        *[total.alias(name) for name, total in totals.items()])
+    named = with_topic(with_source(reduced, sources), topics)
+    return named.cube("month", "source_name", "topic_name").agg(*[F.sum(name).alias(name) for name in totals])

@@ -137,6 +137,34 @@ def key_repairs(fact: DataFrame, items: DataFrame, sources: DataFrame, topics: D
         F.coalesce(new_topic, "topic_id").alias("topic_id"))
 
 
+def repeated_articles(fact: DataFrame) -> DataFrame:
+    """(article_id, published_date, replaced_by) of rows whose url a smaller article id has too.
+
+    Only hashes of the urls are grouped for the whole fact; the urls themselves
+    are compared where a hash is held twice.
+    """
+    hashed = fact.select(F.xxhash64("url").alias("hash"), "article_id", "published_date", "url")
+    twice = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    held = hashed.join(twice, "hash", "left_semi")
+    first = held.groupBy("url").agg(F.min("article_id").alias("replaced_by"))
+    return held.join(first, "url").filter("article_id != replaced_by").select("article_id", "published_date", "replaced_by")
+
+
+def corrected_texts(fact: DataFrame, items: DataFrame) -> DataFrame:
+    """(article_id, published_date, title, summary) of fact rows whose feed texts have changed.
+
+    Title and summary each come from the url's latest landing that has one.
+    """
+    def latest(text: str):
+        return F.max(F.when(F.col(text) != "", F.struct("landed_at", "page", "pos", text)))[text].alias(f"new_{text}")
+
+    texts = items.filter("url IS NOT NULL").groupBy("url").agg(latest("title"), latest("summary"))
+    new = {text: F.coalesce(f"new_{text}", text) for text in ("title", "summary")}
+    changed = ~new["title"].eqNullSafe(F.col("title")) | ~new["summary"].eqNullSafe(F.col("summary"))
+    return fact.select("article_id", "published_date", "url", "title", "summary").join(texts, "url").filter(changed).select(
+        "article_id", "published_date", *[c.alias(text) for text, c in new.items()])
+
+
 def load_rows(new: DataFrame, fact: DataFrame, sources: DataFrame, topics: DataFrame) -> DataFrame:
     """Fact rows for ``new_fact_rows``, keys resolved against the given dimensions."""
     keyed = ids_above(new, fact, "article_id", [F.col("url")], "article_id")

@@ -12,7 +12,8 @@ from presswire.functions.keys import placeholder_metric
 from presswire.functions.timecols import utc_date
 from presswire.operators import numbering, reports, timeseries
 from presswire.plans.common import AS_OF, table
-from presswire.session import shared_root
+from presswire.session import new_run_dir, shared_root
+from presswire.sources.tables import Warehouse
 
 
 def _fact(spark, d):
@@ -182,3 +183,10 @@ def trend_alerts(spark: SparkSession, data_dir: str, days: int = 7, k: float = 3
     return out.select(
         "topic", "day", F.col("n").alias("article_count"), "baseline_mean", "baseline_std"
     )
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals for every combination of month, source and topic, stored as the dashboards' table."""
+    totals = reports.dashboard_totals(
+        _fact(spark, data_dir), table(spark, data_dir, "news_sources"), table(spark, data_dir, "news_topics"))
+    return Warehouse(spark, f"{new_run_dir(spark, 'dashboard_totals')}/warehouse").overwrite(totals, "dashboard_totals")

@@ -44,6 +44,32 @@ def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("fact_article").select("article_id", "source_id", "topic_id")
 
 
+def sync_with_feeds(spark: SparkSession, wh: Warehouse, items: DataFrame, run_dir: str) -> DataFrame:
+    """Merge articles loaded twice and take over corrected texts, in place.
+
+    Returns the articles dropped and what replaced them, which the table
+    ``merged_articles`` collects.  A job that is stopped halfway can be run again.
+    """
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{run_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{run_dir}/{name}")
+
+    merged = stored(W.repeated_articles(wh.table("fact_article")), "merged")
+    wh.append(merged.drop("published_date"), "merged_articles")
+    wh.delete_keys(merged, "fact_article", "article_id")
+    wh.update_days(stored(W.corrected_texts(wh.table("fact_article"), items), "corrected"), "fact_article", "article_id")
+    return merged
+
+
+def sync_fact_with_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with one row per url and the titles and summaries that the outlets last sent."""
+    run = new_run_dir(spark, "sync_fact_with_feeds")
+    wh = Warehouse(spark, f"{run}/warehouse")
+    seed_warehouse(spark, data_dir, wh)
+    sync_with_feeds(spark, wh, table(spark, data_dir, "feed_items"), run)
+    return wh.table("fact_article").select(*W.FACT_COLUMNS)
+
+
 TREND_TABLE = "daily_topic_trends"
 TREND_COLUMNS = ["day", "topic", "article_count", "added"]
 

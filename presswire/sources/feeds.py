@@ -26,11 +26,14 @@ _ITEMS = f"array<struct<{', '.join(f'{f.name}: string' for f in schemas.FEED_ITE
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``valid_json``, ``results`` (the items, NULL where one isn't an object) and ``next``, if it is text."""
+    """Add ``valid_json``, ``results`` (the items, NULL where one isn't an object), ``next``, if it is text,
+    and ``announced``, the feed's own number of items."""
     return pages.withColumn("document", json_document(F.col("body"))).select(
         "*", F.col("document").isNotNull().alias("valid_json"),
         F.try_variant_get("document", "$.results", _ITEMS).alias("results"),
         F.when(json_kind(F.col("document"), "$.next") == "STRING", F.try_variant_get("document", "$.next", "string")).alias("next"),
+        F.when(json_kind(F.col("document"), "$.count").rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+               F.try_variant_get("document", "$.count", "bigint")).alias("announced"),
     ).drop("document")
 
 
@@ -147,6 +150,30 @@ def chain_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
+def crawl_health(pages: DataFrame) -> DataFrame:
+    """Per run and feed: attempts by outcome, distinct items, and how many the feed announced.
+
+    Each attempt is parsed once and gives a row for itself and one per item id.
+    They are combined per id before the shuffle, so a feed with very many
+    pages or items is never gathered in one task.
+    """
+    ok = F.col("status") == 200
+    outcomes = {
+        "attempts": F.lit(True), "rate_limited": F.col("status") == 429, "failed": ~F.col("status").isin(200, 429),
+        "unreadable": ok & ~F.col("valid_json"),
+    }
+    body = F.when(ok, F.col("body")).alias("body")
+    judged = parse_pages(pages.select("run_id", "feed", "status", body)).select(
+        "run_id", "feed", "announced", *[c.cast("bigint").alias(name) for name, c in outcomes.items()],
+        F.concat(F.array(F.lit(None).cast("string")), F.coalesce("results.id", F.array())).alias("ids"))
+    parts = judged.select("*", F.posexplode("ids").alias("part", "id")).drop("ids")
+    own = [F.sum(F.when(F.col("part") == 0, F.col(name)).otherwise(0)).alias(name) for name in outcomes]
+    per_id = parts.groupBy("run_id", "feed", "id").agg(*own, F.max("announced").alias("announced"))
+    return per_id.groupBy("run_id", "feed").agg(
+        *[F.sum(name).alias(name) for name in outcomes], F.count("id").alias("items"), F.max("announced").alias("announced"),
+    ).withColumn("missing", F.col("announced") - F.col("items"))
+
+
 def read_feed_items(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed items (Parquet) read with the declared raw-row schema."""
     return spark.read.schema(schemas.RAW_FEED_ROW).parquet(path)

@@ -107,6 +107,23 @@ class Warehouse:
         self.overwrite_partitions(rows.withColumns(
             {c: F.when(F.col("__changed"), F.col(f"__{c}")).otherwise(F.col(c)) for c in names}), table)
 
+    def delete_keys(self, gone: DataFrame, table: str, key: str, day_col: str = "published_date") -> None:
+        """Delete the rows whose ``key`` is in ``gone`` (``key``, ``day_col``), rewriting only their day folders.
+
+        ``gone`` is read more than once and should be stored.  Its days must not be NULL.
+        """
+        days = [r[0] for r in gone.select(day_col).distinct().collect()]
+        if not days:
+            return
+        left = self.table(table).filter(F.col(day_col).isin(days)).join(gone.select(key), key, "left_anti").select(
+            *self.table(table).columns)
+        filled = {r[0] for r in left.select(day_col).distinct().collect()}
+        self.overwrite_partitions(left, table)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in left.schema if f.name != day_col)
+        for day in set(days) - filled:  # a day without rows is not overwritten by writing its rows
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({day_col} = DATE'{day}') "
+                           f"SELECT {nothing} WHERE false")
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Add rows to a table; existing files are never rewritten."""
         writer = df.write.mode("append").format("parquet").option("path", self.path(table))

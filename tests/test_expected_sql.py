@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from presswire.plans import backups, feeds, reports, streams, text, upkeep, warehouse
+from presswire.plans import backups, crawls, feeds, reports, streams, text, upkeep, warehouse
 from tests.duckcheck import assert_same
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "presswire" / "plans" / "sql"
@@ -63,6 +63,10 @@ JOBS = {
     "live_topic_counts": streams.live_topic_counts,
     "stream_to_report": streams.stream_to_report,
     "upsert_stream_articles": streams.upsert_stream_articles,
+    "crawl_health_report": crawls.crawl_health_report,
+    "recover_missed_items": crawls.recover_missed_items,
+    "dashboard_totals": reports.dashboard_totals,
+    "sync_fact_with_feeds": upkeep.sync_fact_with_feeds,
     "repair_fact_keys": upkeep.repair_fact_keys,
     "refresh_daily_trends": upkeep.refresh_daily_trends,
     "merge_new_articles": warehouse.merge_new_articles,

@@ -153,3 +153,23 @@ def test_statistics_serve_filters_on_either_key(spark, tmp_path):
     for key in ("source_id", "topic_id"):
         stats = [meta.row_group(g).column(names.index(key)).statistics for g in range(meta.num_row_groups)]
         assert len(stats) > 20 and sum(s.min <= 33 <= s.max for s in stats) < 0.35 * len(stats)
+
+
+def test_sync_merges_repeated_articles_and_takes_over_corrections(spark, wh):
+    """Made-up articles: one loaded twice, alone on its day, one corrected, one untouched."""
+    warehouse.create_star_schema(wh)
+    facts = [(1, "2025-01-01", "old", "kept", "a"), (2, "2025-01-02", "copy", None, "a"), (3, "2025-01-03", "same", "same", "b")]
+    rows = [(i, 1, 1, _at(day), title, summary, url, 5, None, None) for i, day, title, summary, url in facts]
+    wh.append(W.clustered(spark.createDataFrame(rows, schemas.FACT_ARTICLE)), "fact_article", ["published_date"])
+    items = spark.createDataFrame([
+        (1, "articles", " new ", "a", None, "", None, _at("2025-02-02"), 1, 1), (1, "articles", "", "a", None, None, None, _at("2025-02-03"), 1, 1),
+        (2, "articles", "same", "b", None, None, None, _at("2025-02-02"), 1, 1), (3, "articles", "x", "c", None, None, None, _at("2025-02-02"), 1, 1)], ITEM)
+    files = _files(wh, "fact_article")
+    merged = upkeep.sync_with_feeds(spark, wh, items, f"{wh.root}/one")
+    assert [tuple(r) for r in merged.select("article_id", "replaced_by").collect()] == [(2, 1)]
+    assert sorted(tuple(r) for r in wh.table("fact_article").select("article_id", "title", "summary").collect()) == [
+        (1, " new ", "kept"), (3, "same", "same")]
+    after = _files(wh, "fact_article")
+    assert after["published_date=2025-01-03"] == files["published_date=2025-01-03"]
+    upkeep.sync_with_feeds(spark, wh, items, f"{wh.root}/two")
+    assert _files(wh, "fact_article") == after and wh.table("merged_articles").count() == 1
