@@ -3,14 +3,15 @@
 A document is the set of its five-word shingles.  Documents with equal sets
 are merged first.  The others descend independent trees: at each level a
 document follows its smallest shingle under that level's hash function, so
-similar documents tend to take the same path.  Documents that end in the same
-small node are compared with one another by sketches, at a threshold low
-enough not to miss a link.  The groups found this way are compared again on
+similar documents tend to take the same path.  A node that is still large
+branches on until its nodes are small or further branching doesn't part its
+members.  Documents that end in the same node are compared with one another by
+sketches, at a threshold low enough not to miss a link.  The groups found this way are compared again on
 their full sets, which alone decides the links.
 
 A comparison stops at documents that are known to be connected, so a group of
-copies costs about one comparison per copy, not one per pair.  Nodes and
-groups above a bound are dealt into parts.  All parts of a node share a few
+copies costs about one comparison per copy, not one per pair.  Groups above a
+bound, and large nodes whose members are too alike to branch on, are dealt into parts.  All parts of a node share a few
 dozen members, through which most stay connected.  Members that this leaves
 apart are then compared with all others of their node, part by part.
 """
@@ -19,10 +20,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswire.llm.components import connected_components
@@ -38,6 +40,10 @@ MISSED = 1.2e-5
 #: Standard deviations by which a sketch may understate a pair's similarity.
 DEVIATIONS = 4.75
 NODE_ROWS = 4096
+#: Hash functions that tell how alike a large node's members are.
+TRIED = 16
+#: Levels below the first ones after which a node stays as large as it is.
+DEEPEST = 40
 GROUP_BYTES = 16 << 20
 SHARED_MEMBERS = 32
 
@@ -127,6 +133,43 @@ def describe_sets(docs: DataFrame, trees: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, set_a long, set_b long, paths array<long>, sketch binary")
 
 
+def branched(nodes: DataFrame, percent: int) -> DataFrame:
+    """Nodes (id, key, sketch) after those above ``NODE_ROWS`` members branched on.
+
+    Each member follows its smallest shingle under several of the sketch's hash
+    functions, chosen by the node.  On average a similar pair meets in more
+    than one of the branches, so it isn't lost however deep they go.  Other
+    functions tell beforehand how many members a branch would keep.  If that is
+    more than its fair share, they are alike and the node stays whole, since
+    branching on would only multiply them.
+    """
+    branches = max(2, math.ceil(150 / percent))
+
+    def smallest(function: int) -> Column:
+        at = F.pmod(F.xxhash64("key", F.lit(function)), F.lit(SKETCH)).cast("int") + 1
+        return F.substring("sketch", at, F.lit(1))
+
+    settled = []
+    for _ in range(DEEPEST):
+        totals = nodes.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+        large = staged(totals.filter(F.col("total") > NODE_ROWS), "large-nodes")
+        if large.isEmpty():
+            break
+        tried = F.array(*map(smallest, range(branches, branches + TRIED)))
+        sizes = (nodes.join(bounded_broadcast(large), "key").select("key", "total", F.posexplode(tried).alias("function", "entry"))
+                 .groupBy("key", "total", "function", "entry").agg(F.count(F.lit(1)).alias("n")))
+        kept = sizes.groupBy("key", "total", "function").agg((F.max("n") / F.col("total")).alias("kept"))
+        parted = staged(kept.groupBy("key").agg(F.avg("kept").alias("kept")).filter(F.col("kept") <= 1 / branches).select("key"),
+                        "parted-nodes")
+        if parted.isEmpty():
+            break
+        settled.append(nodes.join(bounded_broadcast(parted), "key", "left_anti"))
+        child = F.array(*[F.xxhash64("key", F.lit(i), smallest(i)) for i in range(branches)])
+        nodes = staged(nodes.join(bounded_broadcast(parted), "key", "left_semi").select(
+            "id", F.explode(child).alias("key"), "sketch"), "branches")
+    return reduce(DataFrame.unionByName, settled, nodes)
+
+
 def dealt(rows: DataFrame, large: DataFrame, limit: int) -> DataFrame:
     """Rows (id, key, ...) grouped by (key, part), no part much over ``limit``.
 
@@ -291,7 +334,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     first = full.groupBy("set_a", "set_b").agg(F.min_by(F.struct("id", "paths", "sketch"), "id").alias("one")).select("one.*")
     first = staged(first, "distinct-sets")
 
-    nodes = first.select("id", F.explode("paths").alias("key"), "sketch")
+    nodes = branched(first.select("id", F.explode("paths").alias("key"), "sketch"), percent)
     groups = connected_components(all_links(nodes, "1", NODE_ROWS, _by_sketch(likely_share(percent))))
     members = groups.select("id", F.col("component").alias("key")).join(texts, "id")
     linked = connected_components(all_links(members, "octet_length(text)", GROUP_BYTES, _by_full_sets(percent)))
