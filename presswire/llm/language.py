@@ -3,7 +3,7 @@
 Training counts every one-, two- and three-character sequence of all
 training texts per language.  Each task sums its own counts before the
 shuffle.  The log-probability matrix (languages x 32,768 hash buckets) is
-broadcast; its size depends on the number of languages only.  Scoring sums
+broadcast; its size depends on the number of languages only, which is checked.  Scoring sums
 the matrix rows of a text's n-grams with numpy.
 """
 
@@ -21,6 +21,8 @@ from presswire.llm.inputs import corpus_table
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 18
+#: Most languages a model may have: the matrix then takes 128 MB.
+MAX_LANGUAGES = 1000
 
 
 def _codes(text: str) -> np.ndarray:
@@ -83,7 +85,12 @@ def count_grams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages in order, and log P(n-gram | language) as buckets x languages."""
+    """Languages in order, and log P(n-gram | language) as buckets x languages.
+
+    Raises if there are more than ``MAX_LANGUAGES``.
+    """
+    if docs.select(lang_col).distinct().limit(MAX_LANGUAGES + 2).count() > MAX_LANGUAGES + 1:  # one may be NULL
+        raise ValueError(f"more than {MAX_LANGUAGES} languages in {lang_col}")
     counts = count_grams(docs, text_col, lang_col).toPandas()
     langs = sorted(counts["lang"].unique())
     table = np.full((BUCKETS, len(langs)), 0.5)

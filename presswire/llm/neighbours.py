@@ -50,13 +50,25 @@ def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
 
 
+def first_of_equals(ids: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
+    """Rows that are among the ``n`` smallest ids of those with their very vector."""
+    _, same = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, same))
+    starts = np.flatnonzero(np.diff(same[order], prepend=-1))
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    return np.sort(order[place < n])
+
+
 def block_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                      k: int) -> list[tuple[int, int, float]]:
     """The k nearest rows of one block for each query: (query, id, cosine).
 
     Tiles are visited in turn.  A heap per query holds its best so far, and
-    its worst member is the bar for the next tile.
+    its worst member is the bar for the next tile.  Of equal vectors only the
+    k + 1 smallest ids can be among a query's nearest, itself left out.
     """
+    ahead = first_of_equals(ids, vectors, k + 1)
+    ids, vectors = ids[ahead], vectors[ahead]
     # Sums of int8 products are whole numbers; a float holds them exactly up to 2**24.
     kind = np.float32 if queries.shape[1] * 127 * 127 < 1 << 24 else np.float64
     q_codes, q_scale, q_error = _quantised(queries)

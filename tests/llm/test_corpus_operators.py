@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from presswire.llm import contamination, neardup, neighbours, passages, sharding
@@ -82,6 +83,25 @@ def test_near_duplicates_in_groups_above_the_bounds(spark, monkeypatch):
     assert got == {i: 0 if i <= 120 else i - (i - 121) % 2 for i in range(len(texts))}
 
 
+def test_large_nodes_branch_until_they_are_small(spark, monkeypatch):
+    """Made-up texts that share a third of their words, and a near copy of each."""
+    rng = np.random.default_rng(6)
+    common = [f"c{i}" for i in range(75)]
+    texts = []
+    for i in range(400):
+        words = common + [f"t{i}x{j}" for j in range(rng.integers(120, 180))]
+        texts += [" ".join(words), " ".join([*words, "more", "words"])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(neardup, "NODE_ROWS", 50)
+    sets = neardup.describe_sets(table, neardup.tree_count(85))
+    before = sets.select("id", F.explode("paths").alias("key"), "sketch")
+    after = neardup.branched(before, 85)
+    largest = [nodes.groupBy("key").count().agg(F.max("count")).first()[0] for nodes in (before, after)]
+    assert largest[1] <= 50 < largest[0]
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(table).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_pipeline_drops_documents_of_similarity_above_80_percent(spark):
     """Made-up texts: the second shares 82 percent of its shingles with the first, the third 67."""
     words = [f"w{i}" for i in range(104)]
@@ -118,6 +138,17 @@ def test_neighbours(spark):
         assert [r.vec_id for r in got if r.query_id == q] == want
 
 
+def test_neighbours_among_many_equal_vectors():
+    """The smallest ids come first, and a query that is one of the equals leaves itself out."""
+    rng = np.random.default_rng(2)
+    vectors = np.concatenate([np.tile(rng.normal(size=8), (3000, 1)), rng.normal(size=(50, 8))])
+    ids = rng.permutation(len(vectors))
+    equal = np.sort(ids[:3000])
+    found = neighbours.block_neighbours(ids[:2000], vectors[:2000], ids, vectors, 5)
+    for query in (equal[0], *ids[:20]):
+        assert {i for q, i, _ in found if q == query} in ({*equal[equal != query][:5].tolist()}, set())
+
+
 def test_smallest_capacity_and_cuts():
     rng = np.random.default_rng(2)
     for _ in range(50):

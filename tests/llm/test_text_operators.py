@@ -81,6 +81,15 @@ def test_language_of_odd_texts(spark, odd):
     assert {r.lang_pred for r in language.predict_languages(odd, untrained).collect()} == {"und"}
 
 
+def test_too_many_languages_are_refused(spark, monkeypatch):
+    table = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", None)], "text string, lang string")
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    assert language.fit_languages(table)[0] == ["x", "y"]
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        language.fit_languages(table.filter("lang IS NOT NULL").union(table.selectExpr("text", "'z'")))
+
+
 def test_page_text_leaves_out_furniture():
     page = """<html><body><header>Site</header><nav><ul><li>Home</ul></nav><div class="ad">Buy now.</div>
       <article><h1>Title &amp; more</h1><p>First <b>bold</b>
