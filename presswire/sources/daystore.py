@@ -19,8 +19,13 @@ class DayStore:
         self.spark, self.root, self.schema = spark, root, f"{schema}, day date, batch_id bigint"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one batch: few files a day, a busy day in several tasks."""
-        (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", F.col("day")).write.mode("overwrite")
+        """Add the rows of one batch: few files a day, a busy day in several tasks.
+
+        The rows are dealt by ranges, as streams don't adapt their plans: each
+        task writes a few days, and the hashes split a day with many rows.
+        """
+        dealt = rows.repartitionByRange("day", F.xxhash64(*rows.columns))
+        (dealt.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.root))
 
     def of_days(self, days: DataFrame) -> DataFrame:

@@ -144,3 +144,17 @@ def test_replayed_items_are_not_stored_again(spark, sf0001, tmp_path):
     stored = streams.read_batches(spark, f"{tmp_path}/out", streams.REPLAY_COLUMNS)
     want = streams.dedupe_stream_replays(spark, sf0001)
     assert stored.count() == want.count() and streams.earliest_messages(stored).exceptAll(want).count() == 0
+
+
+def test_a_batch_of_many_days_is_stored_in_few_files(spark, tmp_path):
+    """Made-up items: sixty days with ten each, and a busy day."""
+    item = F.concat(F.lit('{"endpoint": "/blogs", "data": {"id": '), "id", F.lit(', "published_at": "'), "day", F.lit('T08:00:00Z"}}'))
+    days = spark.range(1200).withColumn("day", F.expr("date_add(date'2025-01-01', int(if(id < 600, id % 60, 60)))"))
+    days.select(F.col("id").cast("string").alias("message_id"), F.to_timestamp("day").alias("publish_time"),
+                item.cast("binary").alias("payload")).write.parquet(f"{tmp_path}/topic")
+    streams.dedupe_replays_into(spark, read_topic(spark, folder_topic(f"{tmp_path}/topic")), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for store in (f"{tmp_path}/out", f"{tmp_path}/ckpt/message_ids"):
+        stored = spark.read.parquet(store)
+        assert stored.count() == 1200 and len(stored.inputFiles()) <= 61 + tasks
+        assert len(stored.filter("day = '2025-03-02'").select(F.input_file_name()).distinct().collect()) > 1
