@@ -50,15 +50,17 @@ def decode(messages: DataFrame) -> DataFrame:
     endpoint or an object ``data``; then endpoint and route are NULL.
     """
     text = F.col("payload").cast("string")
-    document = json_document(F.when(F.is_valid_utf8(text), text))
-    ok = F.coalesce((json_kind(document, "$.endpoint") == "STRING") & json_kind(document, "$.data").startswith("OBJECT"), F.lit(False))
-    env = F.from_json(F.when(ok, text), schemas.MESSAGE_ENVELOPE)
-    return messages.select(
+    ok = (json_kind(F.col("document"), "$.endpoint") == "STRING") & json_kind(F.col("document"), "$.data").startswith("OBJECT")
+    # Each step has a projection of its own, or Spark would parse a payload again for every column.
+    parsed = (messages.select("message_id", "publish_time", "payload", json_document(F.when(F.is_valid_utf8(text), text)).alias("document"))
+              .withColumn("ok", F.coalesce(ok, F.lit(False)))
+              .withColumn("env", F.from_json(F.when(F.col("ok"), text), schemas.MESSAGE_ENVELOPE)))
+    return parsed.select(
         "message_id", "publish_time",
-        env["endpoint"].alias("endpoint"),
-        F.btrim(env["endpoint"], F.lit("/")).alias("route"),
-        env["data"].alias("data"),
-        (~ok).alias("corrupt"),
+        F.col("env.endpoint").alias("endpoint"),
+        F.btrim(F.col("env.endpoint"), F.lit("/")).alias("route"),
+        F.col("env.data").alias("data"),
+        (~F.col("ok")).alias("corrupt"),
         "payload",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from presswire.plans import feeds, reports, text
+from presswire.streaming import messages
 
 
 def _plan(df) -> str:
@@ -45,3 +46,9 @@ def test_daily_insights_reads_the_fact_once(spark, sf0001):
     df.collect()
     final = _plan(df).split("Initial Plan")[0]
     assert final.count("article_facts.parquet") == 1
+
+
+def test_message_payloads_are_parsed_once(spark, sf0001):
+    plan = _plan(messages.decode(spark.read.parquet(f"{sf0001}/feed_messages.parquet")))
+    assert plan.count("from_json(") == 1
+    assert 0 < plan.count("parseJson") <= 3  # the parts of one document
